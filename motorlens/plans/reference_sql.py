@@ -411,3 +411,182 @@ numbered AS (
 )
 SELECT url, CAST((position - 1) // 20 + 1 AS INTEGER) AS page_no, position, carmodel, type_of_vehicle, price
 FROM numbered"""
+
+_LISTING_FIELDS = (
+    "price",
+    "transmission",
+    "fuel_type",
+    "curb_weight",
+    "power",
+    "road_tax",
+    "coe",
+    "omv",
+    "arf",
+    "mileage",
+    "owners",
+    "dealer",
+    "dereg_value",
+    "engine_cap",
+    "reg_date",
+    "carmodel",
+    "type_of_vehicle",
+    "url",
+)
+
+MISSING_VALUE_AUDIT = (
+    "SELECT column_name, missing_count, "
+    + _r("100e0 * missing_count / rows")
+    + " AS missing_pct FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {_trim(c)} = 'N.A.') AS missing_count, "
+        f"count(*) AS rows FROM raw_listings"
+        for c in _LISTING_FIELDS
+    )
+    + ") WHERE missing_count > 0"
+)
+
+CARDINALITY_SUMMARY = """SELECT count(*) AS row_count, count(DISTINCT carmodel) AS distinct_models,
+  count(DISTINCT dealer) AS distinct_dealers, count(DISTINCT fuel_type) AS distinct_fuel_types,
+  count(DISTINCT carmodel) / count(*) AS models_per_row
+FROM raw_listings"""
+
+MEASURE_SUMMARY = f"""WITH {CLEAN_CTE}
+{" UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count({m}) AS valid_count, {_r(f'100e0 * count({m}) / count(*)')} AS valid_pct, "
+    f"min({m}) AS min_value, max({m}) AS max_value, quantile_cont({m}, 0.5) AS median, avg({m}) AS mean_value FROM clean"
+    for m in ("price", "mileage"))}"""
+
+AUCTIONS_CTE = f"auctions AS ({INGEST_AUCTIONS})"
+
+AUCTION_COVERAGE = f"""WITH {AUCTIONS_CTE}
+SELECT vehicle_class, count(*) AS rows, min(month) AS first_month, max(month) AS last_month
+FROM auctions GROUP BY ROLLUP (vehicle_class)"""
+
+AUCTION_PREMIUM_SERIES = f"""WITH {AUCTIONS_CTE}
+SELECT month, vehicle_class, count(*) AS rounds, avg(premium) AS mean_premium
+FROM auctions GROUP BY month, vehicle_class"""
+
+_IMPUTED = ("mileage", "power", "road_tax", "engine_cap", "curb_weight", "coe")
+
+IMPUTE_GROUP_MEDIAN = f"""WITH {LISTINGS_CTE},
+g AS (SELECT type_of_vehicle, {", ".join(f"CAST(quantile_disc({m}, 0.5) AS DOUBLE) AS g_{m}" for m in _IMPUTED)}
+      FROM listings WHERE type_of_vehicle IS NOT NULL GROUP BY type_of_vehicle),
+o AS (SELECT {", ".join(f"CAST(quantile_disc({m}, 0.5) AS DOUBLE) AS o_{m}" for m in _IMPUTED)} FROM listings)
+SELECT l.url, l.type_of_vehicle,
+  {", ".join(f"coalesce(l.{m}, g.g_{m}, o.o_{m}) AS {m}" for m in _IMPUTED)},
+  CAST({" + ".join(f"CASE WHEN l.{m} IS NULL AND coalesce(g.g_{m}, o.o_{m}) IS NOT NULL THEN 1 ELSE 0 END" for m in _IMPUTED)} AS INTEGER) AS imputed_count
+FROM listings l LEFT JOIN g ON l.type_of_vehicle = g.type_of_vehicle CROSS JOIN o"""
+
+PREMIUM_AT_REGISTRATION = f"""WITH {LISTINGS_CTE}, {AUCTIONS_CTE},
+b AS (SELECT * FROM auctions WHERE vehicle_class = 'Category B'),
+monthly AS (SELECT month, avg(premium) AS mean_premium FROM b GROUP BY month),
+fallback AS (SELECT CAST(quantile_disc(premium, 0.5) AS DOUBLE) AS f FROM b)
+SELECT l.url, strftime(l.reg_date, '%Y-%m') AS reg_month,
+  CASE WHEN m.month IS NOT NULL THEN m.mean_premium ELSE fallback.f END AS coe_premium_at_reg,
+  m.month IS NOT NULL AS premium_matched
+FROM listings l LEFT JOIN monthly m ON strftime(l.reg_date, '%Y-%m') = m.month CROSS JOIN fallback"""
+
+RATIO_FEATURES = f"""WITH {LISTINGS_CTE}
+SELECT url,
+  CASE WHEN car_age_years IS NOT NULL THEN mileage / greatest(car_age_years, 0.5e0) END AS mileage_per_year,
+  CASE WHEN curb_weight IS NOT NULL THEN power / greatest(curb_weight, 1e0) END AS power_to_weight,
+  CAST(arf AS DOUBLE) AS arf_double
+FROM listings"""
+
+_MONEY = "TRY_CAST(nullif(regexp_extract(regexp_replace({c}, '[^0-9.]', '', 'g'), '^([0-9]+(\\.[0-9]+)?)$', 1), '') AS DOUBLE)"
+
+PROCESSED_CTE = f"""latest AS (
+  SELECT * FROM raw_listings WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_listings)
+    AND transmission IS NOT NULL
+),
+dedup AS (
+  SELECT min(ingest_seq) AS ingest_seq, {", ".join(_LISTING_FIELDS)} FROM latest GROUP BY ALL
+),
+dated AS (
+  SELECT ingest_seq, url, price, arf, {_reg_date('reg_date')} AS reg_date FROM dedup
+),
+life AS (
+  SELECT *, date_diff('day', DATE '2026-01-30', CAST(reg_date + INTERVAL 10 YEAR AS DATE)) AS d FROM dated
+),
+labelled AS (
+  SELECT *,
+    CASE WHEN d IS NULL OR d < 0 THEN 'Expired' ELSE format('{{}} yr {{}} mth', d // 365, (d % 365) // 30) END AS years_months_left,
+    CASE WHEN d IS NULL OR d < 0 THEN NULL ELSE CAST(12 * (d // 365) + (d % 365) // 30 AS INTEGER) END AS months_left,
+    {_MONEY.format(c='arf')} AS arf_val,
+    {_MONEY.format(c='price')} AS price_numeric
+  FROM life
+),
+rate AS (SELECT ten_year, five_year FROM renewal_rates WHERE category = 'A'),
+processed AS (
+  SELECT l.ingest_seq, l.url, l.price, l.arf, l.reg_date, l.years_months_left, l.months_left, l.arf_val,
+    round_even(l.arf_val / 2, 0) AS dereg_val_at_10y,
+    r.ten_year AS pqp_est_10y, r.five_year AS pqp_est_5y,
+    round_even(l.arf_val / 2, 0) - r.ten_year AS extend_net_value_10y,
+    round_even(l.arf_val / 2, 0) - r.five_year AS extend_net_value_5y,
+    l.price_numeric,
+    l.price_numeric - round_even(l.arf_val / 2, 0) AS cost_minus_dereg,
+    CASE WHEN l.months_left <> 0 THEN (l.price_numeric - round_even(l.arf_val / 2, 0)) / l.months_left END
+      AS monthly_consumption_worth
+  FROM labelled l LEFT JOIN rate r ON true
+)"""
+
+PROCESS_SNAPSHOT = f"WITH {PROCESSED_CTE} SELECT * FROM processed"
+
+LONG_LIFE_SHORTLIST = f"""WITH {PROCESSED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY months_left DESC, dereg_val_at_10y DESC NULLS LAST,
+    monthly_consumption_worth ASC NULLS LAST, ingest_seq ASC) AS rank
+  FROM processed WHERE months_left > 24
+)
+SELECT CAST(rank AS INTEGER) AS rank, ingest_seq, url, years_months_left, months_left, dereg_val_at_10y,
+  monthly_consumption_worth, price_numeric
+FROM ranked WHERE rank <= 20"""
+
+QUALITY_CHECKLIST = f"""WITH {LISTINGS_CTE},
+d AS (SELECT count(*) AS rows, count(DISTINCT url) AS urls FROM raw_listings),
+l AS (SELECT count(*) AS n, count(price) AS priced,
+        count(*) FILTER (WHERE price BETWEEN 50000 AND 500000) AS in_range,
+        count(*) FILTER (WHERE coe = 0) AS coe_zero,
+        count(*) FILTER (WHERE reg_date > DATE '2026-01-30') AS future,
+        count(*) FILTER (WHERE mileage >= 500000) AS high_mileage FROM listings),
+o AS (SELECT *, CASE WHEN rows > 0 THEN (rows - urls) / rows END AS dup_share,
+        CASE WHEN priced > 0 THEN in_range / priced END AS price_share FROM d, l)
+SELECT 'min_rows' AS rule, CAST(n AS DOUBLE) AS observed, n >= 10000 AS passed FROM o
+UNION ALL SELECT 'duplicates', dup_share, coalesce(dup_share < 0.05, false) FROM o
+UNION ALL SELECT 'price_range', price_share, coalesce(price_share >= 0.5, false) FROM o
+UNION ALL SELECT 'coe_nonzero', CAST(coe_zero AS DOUBLE), coe_zero = 0 FROM o
+UNION ALL SELECT 'no_future_dates', CAST(future AS DOUBLE), future = 0 FROM o
+UNION ALL SELECT 'mileage_reasonable', CAST(high_mileage AS DOUBLE), high_mileage = 0 FROM o"""
+
+_LISTING_TABLE_COLUMNS = (
+    "url", "ingest_seq", "snapshot_date", "price", "transmission", "fuel_type", "curb_weight", "power",
+    "road_tax", "coe", "omv", "arf", "mileage", "owners", "dealer", "dereg_value", "engine_cap", "reg_date",
+    "carmodel", "type_of_vehicle", "car_age_years", "coe_months_left", "data_source", "ingestion_date",
+)
+
+_FLOAT_COLUMNS = (
+    "price", "curb_weight", "power", "road_tax", "coe", "omv", "mileage", "owners",
+    "dereg_value", "engine_cap", "car_age_years", "coe_months_left",
+)
+
+
+def _null_filter(c: str) -> str:
+    return f"{c} IS NULL" + (f" OR isnan({c})" if c in _FLOAT_COLUMNS else "")
+
+
+_NULL_SHARES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_null_filter(c)}) AS null_count, "
+    + _r(f"CASE WHEN count(*) = 0 THEN 0e0 ELSE 100e0 * count(*) FILTER (WHERE {_null_filter(c)}) / count(*) END")
+    + " AS null_pct FROM listings"
+    for c in _LISTING_TABLE_COLUMNS
+)
+
+HIGH_NULL_COLUMNS = f"""WITH {LISTINGS_CTE}, shares AS ({_NULL_SHARES})
+SELECT CAST(row_number() OVER (ORDER BY null_pct DESC, column_name) AS INTEGER) AS rank, column_name, null_pct
+FROM shares WHERE null_pct > 5"""
+
+PROFILE_OVERVIEW = f"""WITH {LISTINGS_CTE}, shares AS ({_NULL_SHARES})
+SELECT (SELECT count(*) FROM listings) AS row_count, 24 AS column_count,
+  CAST(count(*) FILTER (WHERE null_count > 0) AS INTEGER) AS columns_with_nulls,
+  14 AS numeric_columns, 7 AS string_columns, 3 AS date_columns, 0 AS other_columns
+FROM shares"""
