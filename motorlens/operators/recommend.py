@@ -18,6 +18,7 @@ from motorlens.operators.finance import financial_columns, trade_in_columns
 from motorlens.operators.ordering import number_rows
 from motorlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast_join
 from motorlens.policy import RECOMMEND
+from motorlens.session import cut_lineage
 
 FEATURES = RECOMMEND.features
 MAX_TOP_K = RECOMMEND.max_top_k
@@ -101,6 +102,13 @@ def _range_condition() -> Column:
     return _passes("c_min") & _passes("c_budget") & _passes("c_price")
 
 
+# Join key standing for a listing without a vehicle type.
+NO_TYPE = "\u0000"
+# Beyond this many distinct vehicle types, requests without a type constraint
+# are joined with a nested loop instead of being replicated per type.
+MAX_TYPES_TO_REPLICATE = 1000
+
+
 def _join_market(
     market_side: DataFrame,
     side: DataFrame,
@@ -108,16 +116,26 @@ def _join_market(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Pairs of market rows and ``side`` rows meeting the type constraint and
-    ``condition``. Typed rows probe a broadcast hash table on the type; rows
-    without a type constraint use a broadcast nested-loop join."""
+    ``condition``, as one broadcast hash join on the vehicle type.
+
+    Rows without a type constraint are replicated once per vehicle type on
+    the market (a short list, size-checked), so every pair is found by a hash
+    probe and the join stays in generated code. With more types than the
+    bound they fall back to a broadcast nested-loop join.
+    """
     extra = condition if condition is not None else F.lit(True)
-    typed = side.filter(F.col("c_type").isNotNull())
+    market_keyed = market_side.withColumn("m_key", F.coalesce(F.col("m_type"), F.lit(NO_TYPE)))
+    typed = side.filter(F.col("c_type").isNotNull()).withColumn("c_key", F.col("c_type"))
     untyped = side.filter(F.col("c_type").isNull())
-    by_type = bounded_broadcast_join(
-        market_side, typed, (F.col("m_type") == F.col("c_type")) & extra, max_rows=max_rows
-    )
-    anything = bounded_broadcast_join(market_side, untyped, extra, max_rows=max_rows)
-    return by_type.unionByName(anything)
+    keys = [r["m_key"] for r in market_keyed.select("m_key").distinct().limit(MAX_TYPES_TO_REPLICATE + 1).collect()]
+    if len(keys) <= MAX_TYPES_TO_REPLICATE:
+        replicated = untyped.withColumn("c_key", F.explode(F.array(*[F.lit(k) for k in keys])))
+        both = typed.unionByName(replicated)
+        pairs = bounded_broadcast_join(market_keyed, both, (F.col("m_key") == F.col("c_key")) & extra, max_rows=max_rows)
+        return pairs.drop("m_key", "c_key")
+    by_type = bounded_broadcast_join(market_keyed, typed, (F.col("m_key") == F.col("c_key")) & extra, max_rows=max_rows)
+    anything = bounded_broadcast_join(market_keyed, untyped, extra, max_rows=max_rows)
+    return by_type.drop("c_key").unionByName(anything).drop("m_key")
 
 
 def match_constraints(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -159,17 +177,12 @@ def constraint_set_stats(market: DataFrame, constraints: DataFrame, max_rows: in
     full = sets.join(stats, cond, "left").drop(*[f"s_{c}" for c in CONSTRAINT_COLUMNS])
     # Rows per type key; Spark broadcasts it at run time when it is small.
     per_type = side.groupBy(F.col("m_type").alias("t_type")).agg(F.count(F.lit(1)).alias("t_rows"))
-    n_start = side.agg(F.count(F.lit(1)).alias("n_start"))
     full = full.join(per_type, full["c_type"] == per_type["t_type"], "left")
-    # The market total is a global aggregate: exactly one row.
-    full = full.withColumn("_one", F.lit(1)).join(F.broadcast(n_start.withColumn("_one", F.lit(1))), "_one")
     return full.select(
         *CONSTRAINT_COLUMNS,
-        F.col("n_start").cast("long"),
-        F.when(F.col("c_type").isNull(), F.col("n_start"))
-        .otherwise(F.coalesce(F.col("t_rows"), F.lit(0)))
-        .cast("long")
-        .alias("n_after_type"),
+        # Sets without a type constraint pass every market row at this step;
+        # callers that need the count fill it from the market size.
+        F.when(F.col("c_type").isNotNull(), F.coalesce(F.col("t_rows"), F.lit(0))).cast("long").alias("n_after_type"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_after_months", "n_after_budget", "n_candidates")],
         *[F.col(f"{b}_{f}") for f in FEATURES for b in ("min", "max")],
     )
@@ -190,10 +203,12 @@ def filter_funnel(market: DataFrame, requests: DataFrame, max_rows: int = DEFAUL
     """How many market rows survive each constraint in turn, per request."""
     constraints = recommend_constraints(requests)
     stats = constraint_set_stats(market, constraints, max_rows)
+    # The market size is one number, computed once and used as a literal.
+    n_start = F.lit(market.count()).cast("long")
     return _with_set_stats(constraints, stats).select(
         "request_id",
-        "n_start",
-        "n_after_type",
+        n_start.alias("n_start"),
+        F.coalesce(F.col("n_after_type"), n_start).alias("n_after_type"),
         "n_after_months",
         "n_after_budget",
         F.col("n_candidates").alias("n_after_price"),
@@ -271,7 +286,10 @@ def _owner_side(constraints: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def ranked_candidates(
-    market: DataFrame, constraints: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+    market: DataFrame,
+    constraints: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Each request's top-k candidates by similarity (ties by url), ranked from 1.
 
@@ -279,8 +297,11 @@ def ranked_candidates(
     every partition before the shuffle, so a request matching a third of the
     market moves only its best rows.
     """
-    stats = constraint_set_stats(market, constraints, max_rows)
-    owners = _owner_side(constraints, stats)
+    if stats is None:
+        stats = constraint_set_stats(market, constraints, max_rows)
+    # One small row per request, scanned by the join and its size check:
+    # materialised once so the statistics are not recomputed for each.
+    owners = cut_lineage(_owner_side(constraints, stats).drop(*[f"hi_{f}" for f in FEATURES]))
     pairs = _join_market(_market_side(market), owners, _range_condition(), max_rows)
     scored = pairs.withColumn("similarity_score", similarity_score())
     w = Window.partitionBy("request_id").orderBy(F.col("similarity_score").desc(), F.col("url").asc())
@@ -288,10 +309,15 @@ def ranked_candidates(
     return ranked.filter(F.col("rank") <= F.col("o_top_k"))
 
 
-def recommend_replacements(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def recommend_replacements(
+    market: DataFrame,
+    requests: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """For every recommend request, the k most similar affordable listings and
     the net cost after trading in the owner's car."""
-    ranked = ranked_candidates(market, recommend_constraints(requests), max_rows)
+    ranked = ranked_candidates(market, recommend_constraints(requests), max_rows, stats)
     return ranked.select(
         "request_id",
         F.col("rank").cast("int").alias("rank"),
@@ -305,11 +331,23 @@ def recommend_replacements(market: DataFrame, requests: DataFrame, max_rows: int
     )
 
 
-def recommendation_summary(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def recommendation_stats(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Statistics of the recommend requests' constraint sets, to share
+    between the ranking and the summary."""
+    return constraint_set_stats(market, recommend_constraints(requests), max_rows)
+
+
+def recommendation_summary(
+    market: DataFrame,
+    requests: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """Per recommend request, including those with no candidates: the
     trade-in quote and the number of candidates."""
     constraints = trade_in_columns(recommend_constraints(requests))
-    stats = constraint_set_stats(market, constraints, max_rows)
+    if stats is None:
+        stats = constraint_set_stats(market, constraints, max_rows)
     return _with_set_stats(constraints, stats).select(
         "request_id", "parf_rebate", "coe_rebate", "scrap_value", F.col("n_candidates").alias("candidates")
     )

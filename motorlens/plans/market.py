@@ -68,8 +68,9 @@ def run_recommend_replacements(spark: SparkSession, base_dir: str, out_dir: str
     out_dir = out_dir or job_dir(spark, "recommend_replacements")
     m = market(spark, base_dir)
     reqs = requests(spark, base_dir)
-    write_json(recommend.recommendation_summary(m, reqs), f"{out_dir}/summary")
-    return recommend.recommend_replacements(m, reqs)
+    stats = cut_lineage(recommend.recommendation_stats(m, reqs))
+    write_json(recommend.recommendation_summary(m, reqs, stats=stats), f"{out_dir}/summary")
+    return recommend.recommend_replacements(m, reqs, stats=stats)
 
 
 def run_explore_category(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

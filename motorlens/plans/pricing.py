@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,10 +104,15 @@ def prepare_training(spark: SparkSession, base_dir: str) -> Training:
 
 
 def fit(training: Training, names: tuple[str, ...] = pricing.MODEL_NAMES) -> Training:
+    """Fit the named models on the training rows, concurrently: each fit is a
+    sequence of small Spark jobs, so running them side by side keeps the
+    cluster busy (as MLlib's cross-validator does with ``parallelism``)."""
     train = training.prepared.filter(F.col("split") == "train")
     models = pricing.estimators()
-    for name in names:
-        training.fitted[name] = models[name].fit(train)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(models[name].fit, train) for name in names}
+        for name, future in futures.items():
+            training.fitted[name] = future.result()
     return training
 
 
@@ -147,18 +153,21 @@ def run_fit_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     return _single_model(spark, base_dir, "boosted")
 
 
-def cross_validation(spark: SparkSession, training: Training, k: int = 5) -> DataFrame:
+def cross_validation(spark: SparkSession, training: Training, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Per-fold RMSE of each model over the training rows only; the folds are
-    disjoint and cover every training row."""
+    disjoint and cover every training row. Fold fits run concurrently."""
     train = training.prepared.filter(F.col("split") == "train").withColumn("fold", pricing.fold_column(k))
-    results = []
-    for name, est in pricing.estimators().items():
-        for fold in range(1, k + 1):
-            model = est.fit(train.filter(F.col("fold") != fold))
-            held = model.transform(train.filter(F.col("fold") == fold))
-            err = F.col("predicted_price") - F.col("price")
-            mse = held.agg(F.avg(err * err).alias("mse")).first()["mse"]
-            results.append((name, fold, math.sqrt(mse) if mse is not None else None))
+
+    def one(name: str, est, fold: int) -> tuple[str, int, float | None]:
+        model = est.fit(train.filter(F.col("fold") != fold))
+        held = model.transform(train.filter(F.col("fold") == fold))
+        err = F.col("predicted_price") - F.col("price")
+        mse = held.agg(F.avg(err * err).alias("mse")).first()["mse"]
+        return name, fold, math.sqrt(mse) if mse is not None else None
+
+    tasks = [(name, est, fold) for name, est in pricing.estimators().items() for fold in range(1, k + 1)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda t: one(*t), tasks))
     df = spark.createDataFrame(results, "model string, fold int, rmse double")
     means = df.groupBy(F.col("model").alias("_m")).agg(F.avg("rmse").alias("mean_rmse"))
     return df.join(means, df["model"] == means["_m"]).drop("_m")
