@@ -298,12 +298,13 @@ def catalog_rows(v: Valuation) -> DataFrame:
     rows = v.training.rows
     filled = v.training.features.imputer.transform(rows.drop(*finance.FINANCE_COLUMNS))
     enriched = pricing.ratio_features(pricing.premium_at_registration(filled, v.training.auctions))
-    money = rows.select("url", *finance.FINANCE_COLUMNS).withColumnRenamed("url", "_u")
+    # The registration fee is shown as listed; only the six measures are filled.
+    money = rows.select(F.col("url").alias("_u"), F.col("arf").alias("_arf"), *finance.FINANCE_COLUMNS)
     flags = v.flagged.select(
         F.col("url").alias("_f"), "predicted_price", "price_residual", "price_residual_pct", "anomaly_flag"
     )
     out = enriched.join(money, enriched["url"] == money["_u"]).join(flags, enriched["url"] == flags["_f"])
-    out = out.withColumn("reg_date", F.date_format("reg_date", "yyyy-MM-dd"))
+    out = out.withColumns({"reg_date": F.date_format("reg_date", "yyyy-MM-dd"), "arf": F.col("_arf")})
     return out.select(*CATALOG_COLUMNS)
 
 
