@@ -590,3 +590,80 @@ SELECT (SELECT count(*) FROM listings) AS row_count, 24 AS column_count,
   CAST(count(*) FILTER (WHERE null_count > 0) AS INTEGER) AS columns_with_nulls,
   14 AS numeric_columns, 7 AS string_columns, 3 AS date_columns, 0 AS other_columns
 FROM shares"""
+
+INDEX_CATEGORIES = f"""WITH {VALUED_CTE},
+vals AS (
+  SELECT 'transmission' AS column_name, transmission AS value FROM market
+  UNION ALL SELECT 'fuel_type', fuel_type FROM market
+  UNION ALL SELECT 'type_of_vehicle', type_of_vehicle FROM market
+),
+counts AS (SELECT column_name, value, count(*) AS frequency FROM vals WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, frequency,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value COLLATE "C") - 1 AS INTEGER)
+    AS category_index,
+  CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS n_levels
+FROM counts"""
+
+_SENTINEL_MEASURES = ("price", "curb_weight", "power", "road_tax", "coe", "omv", "mileage", "dereg_value", "engine_cap")
+
+STAGE_AUDIT = f"""WITH {LISTINGS_CTE},
+bf AS ({BACKFILL_MISSING}),
+im AS ({IMPUTE_GROUP_MEDIAN}),
+pr AS ({PREMIUM_AT_REGISTRATION})
+SELECT 'duplicates_removed' AS metric, CAST((SELECT count(*) FROM raw_listings) - (SELECT count(*) FROM clean) AS BIGINT) AS value
+UNION ALL SELECT 'sentinels_nulled', CAST(sum({" + ".join(f"CASE WHEN {_NA.format(c=c)} THEN 1 ELSE 0 END" for c in _SENTINEL_MEASURES)}) AS BIGINT) FROM first_sightings
+UNION ALL SELECT 'dates_unparsed', CAST(count(*) FILTER (WHERE reg_date IS NOT NULL AND ({_reg_date('reg_date')}) IS NULL) AS BIGINT) FROM first_sightings
+UNION ALL SELECT 'rows_repaired', CAST(count(*) FILTER (WHERE repaired_count > 0) AS BIGINT) FROM bf
+UNION ALL SELECT 'rows_invalid', CAST(count(*) FILTER (WHERE NOT coalesce(price > 0 AND car_age_years >= 0, false)) AS BIGINT) FROM listings
+UNION ALL SELECT 'cells_imputed', CAST(coalesce(sum(imputed_count), 0) AS BIGINT) FROM im
+UNION ALL SELECT 'premiums_defaulted', CAST(count(*) FILTER (WHERE NOT premium_matched) AS BIGINT) FROM pr"""
+
+STREAM_COLLECTION_STATS = """SELECT count(*) AS row_count, count(DISTINCT carmodel) AS distinct_models,
+  count(DISTINCT dealer) AS distinct_dealers
+FROM raw_listings"""
+
+STREAM_INGEST_LISTINGS = f"""WITH {LISTINGS_CTE}
+SELECT url, ingest_seq, snapshot_date, price, transmission, fuel_type, curb_weight, power, road_tax, coe, omv, arf,
+  mileage, owners, dealer, dereg_value, engine_cap, reg_date, carmodel, type_of_vehicle, car_age_years, coe_months_left
+FROM listings"""
+
+HOURLY_CTE = """hourly AS (
+  SELECT collector, date_trunc('hour', scraped_at AT TIME ZONE 'UTC') AS bucket_start, count(*) AS rows
+  FROM raw_listings GROUP BY ALL
+)"""
+
+INGEST_RATE = f"""WITH {HOURLY_CTE},
+spans AS (SELECT collector, min(bucket_start) AS lo, max(bucket_start) AS hi FROM hourly GROUP BY collector),
+series AS (
+  SELECT collector, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS bucket_start FROM spans
+),
+filled AS (
+  SELECT s.collector, s.bucket_start, CAST(coalesce(h.rows, 0) AS BIGINT) AS rows
+  FROM series s LEFT JOIN hourly h USING (collector, bucket_start)
+)
+SELECT collector, bucket_start, rows, rows / 60e0 AS rate_per_min,
+  avg(rows / 60e0) OVER (PARTITION BY collector ORDER BY bucket_start ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+    AS avg_rate_per_min
+FROM filled"""
+
+INGEST_PROGRESS = f"""WITH {HOURLY_CTE},
+total AS (SELECT bucket_start, sum(rows) AS rows FROM hourly GROUP BY bucket_start),
+series AS (
+  SELECT unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 1 HOUR)) AS bucket_start FROM total
+),
+filled AS (
+  SELECT s.bucket_start, CAST(coalesce(t.rows, 0) AS BIGINT) AS rows
+  FROM series s LEFT JOIN total t USING (bucket_start)
+),
+running AS (
+  SELECT *, CAST(sum(rows) OVER (ORDER BY bucket_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+      AS cumulative_rows,
+    avg(rows / 60e0) OVER (ORDER BY bucket_start ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS avg_rate_per_min
+  FROM filled
+)
+SELECT bucket_start, rows, cumulative_rows, 100e0 * cumulative_rows / 10000 AS progress_pct, avg_rate_per_min,
+  CASE WHEN avg_rate_per_min > 0 AND cumulative_rows < 10000 THEN (10000 - cumulative_rows) / avg_rate_per_min END
+    AS eta_minutes,
+  [{", ".join(f"CASE WHEN cumulative_rows >= {m} THEN 'reached' WHEN cumulative_rows >= {0.9 * m} THEN 'near' ELSE 'pending' END" for m in (1000, 2500, 5000, 7500, 10000))}]
+    AS milestone_status
+FROM running"""
