@@ -667,3 +667,73 @@ SELECT bucket_start, rows, cumulative_rows, 100e0 * cumulative_rows / 10000 AS p
   [{", ".join(f"CASE WHEN cumulative_rows >= {m} THEN 'reached' WHEN cumulative_rows >= {0.9 * m} THEN 'near' ELSE 'pending' END" for m in (1000, 2500, 5000, 7500, 10000))}]
     AS milestone_status
 FROM running"""
+
+_KEYED_TEXT = ("transmission", "fuel_type", "dealer")
+
+PAYLOAD_CTE = r"""scripts AS (
+  SELECT page_id, url, html,
+    list_filter(regexp_extract_all(html, '(?is)<script\b[^>]*>(.*?)</script\s*>', 1),
+                lambda s: contains(s, 'success') AND contains(s, 'coe') AND contains(s, 'depreciation')) AS marked
+  FROM listing_pages WHERE html IS NOT NULL
+),
+literals AS (
+  SELECT page_id, url, marked[1] AS script,
+    CASE WHEN regexp_matches(marked[1], '"((?:[^"\\]|\\.)*)"')
+         THEN regexp_extract(marked[1], '"((?:[^"\\]|\\.)*)"', 1) END AS literal
+  FROM scripts
+),
+payloads AS (
+  SELECT page_id, url, json_extract_string(TRY_CAST('["' || literal || '"]' AS JSON), '$[0]') AS payload
+  FROM literals
+)"""
+
+
+def _keyed_sql(key: str) -> str:
+    pattern = f'(?i)(^|[^A-Za-z0-9_])"?{key}"?\\s*:\\s*"?([^"}}<\\n]*)'
+    matches = f"regexp_extract_all(payload, '{pattern}', 2)"
+    raw = f"coalesce({matches}[2], {matches}[1])" if key == "mileage" else f"{matches}[1]"
+    s = _trim(f"regexp_replace({_trim(raw)}, '\\([^)]*\\)', '', 'g')")
+    if key in _KEYED_TEXT:
+        return f"{s} AS {key}"
+    return f"CASE WHEN regexp_matches({s}, '[0-9]') THEN regexp_replace({s}, '[^0-9.]', '', 'g') ELSE {s} END AS {key}"
+
+
+EXTRACT_PAYLOAD = f"""WITH {PAYLOAD_CTE}
+SELECT page_id, payload, CASE WHEN payload IS NULL THEN 'no_payload' END AS reject_reason FROM payloads"""
+
+KEYED_CTE = f"""keyed AS (
+  SELECT page_id, url, {", ".join(_keyed_sql(k) for k in _KEYED)}
+  FROM payloads WHERE payload IS NOT NULL
+)"""
+
+EXTRACT_KEYED_FIELDS = f"""WITH {PAYLOAD_CTE}, {KEYED_CTE}
+SELECT page_id, {", ".join(_KEYED)} FROM keyed"""
+
+_TYPE_REST = r"""CASE WHEN regexp_matches(payload, '(?is)(^|[^A-Za-z0-9_])"?type_of_vehicle"?\s*:\s*')
+  THEN regexp_extract(payload, '(?is)(^|[^A-Za-z0-9_])"?type_of_vehicle"?\s*:\s*(.*)$', 2) END"""
+
+IDENTITY_CTE = f"""typed AS (SELECT *, {_TYPE_REST} AS rest FROM payloads WHERE payload IS NOT NULL),
+objects AS (SELECT *, regexp_extract(rest, '^(\\{{[^}}]*\\}})', 1) AS obj FROM typed),
+ident AS (
+  SELECT page_id,
+    CASE WHEN regexp_matches(payload, '(?is)"car_model"\\s*:\\s*"([^"]*)"')
+         THEN regexp_extract(payload, '(?is)"car_model"\\s*:\\s*"([^"]*)"', 1) END AS carmodel,
+    CASE WHEN regexp_matches(payload, '(?is)"reg_date"\\s*:\\s*"([^"]*)"')
+         THEN regexp_extract(payload, '(?is)"reg_date"\\s*:\\s*"([^"]*)"', 1) END AS reg_date,
+    CASE WHEN rest IS NULL THEN NULL
+         WHEN starts_with(rest, '{{') THEN
+           CASE WHEN regexp_matches(obj, '[''"]text[''"]\\s*:\\s*[''"]')
+                THEN {_trim("regexp_extract(obj, '[''\"]text[''\"]\\s*:\\s*[''\"]([^''\"]*)[''\"]', 1)")}
+                ELSE {_trim("obj")} END
+         WHEN starts_with(rest, '"') THEN {_trim("regexp_extract(rest, '^\"([^\"]*)\"', 1)")}
+         ELSE {_trim("regexp_extract(rest, '^([^,\"}}\\r\\n]*)', 1)")} END AS type_of_vehicle
+  FROM objects
+)"""
+
+EXTRACT_IDENTITY_FIELDS = f"""WITH {PAYLOAD_CTE}, {IDENTITY_CTE}
+SELECT page_id, carmodel, reg_date, type_of_vehicle FROM ident"""
+
+COLLECT_LISTINGS = f"""WITH {PAYLOAD_CTE}, {KEYED_CTE}, {IDENTITY_CTE}
+SELECT k.page_id, k.url, {", ".join("k." + c for c in _KEYED)}, i.reg_date, i.carmodel, i.type_of_vehicle,
+  {" AND ".join(f"k.{c} IS NOT NULL" for c in _KEYED)} AS is_complete
+FROM keyed k JOIN ident i USING (page_id)"""
