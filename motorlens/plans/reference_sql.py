@@ -737,3 +737,38 @@ COLLECT_LISTINGS = f"""WITH {PAYLOAD_CTE}, {KEYED_CTE}, {IDENTITY_CTE}
 SELECT k.page_id, k.url, {", ".join("k." + c for c in _KEYED)}, i.reg_date, i.carmodel, i.type_of_vehicle,
   {" AND ".join(f"k.{c} IS NOT NULL" for c in _KEYED)} AS is_complete
 FROM keyed k JOIN ident i USING (page_id)"""
+
+
+def _int_text(x: str) -> str:
+    return f"TRY_CAST(nullif(regexp_extract({_trim(f'replace({x}, {chr(39)},{chr(39)}, {chr(39)}{chr(39)})')}, '^([+-]?[0-9]{{1,18}})$', 1), '') AS INTEGER)"
+
+
+DOWNLOAD_AUCTIONS = f"""WITH p AS (SELECT fetch_id, request_offset, TRY_CAST(body AS JSON) AS j FROM auction_api_pages),
+q AS (
+  SELECT *, coalesce(TRY_CAST(json_extract(j, '$.success') AS BOOLEAN), false) AS success,
+    coalesce(json_array_length(json_extract(j, '$.result.records')), 0) AS n,
+    TRY_CAST(json_extract(j, '$.result.total') AS BIGINT) AS total
+  FROM p
+),
+w AS (
+  SELECT *,
+    first(total) OVER (ORDER BY request_offset, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS t0,
+    min(CASE WHEN success AND n > 0 THEN 1 ELSE 0 END)
+      OVER (ORDER BY request_offset, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS all_ok,
+    coalesce(sum(n) OVER (ORDER BY request_offset, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+      AS gathered_before
+  FROM q
+),
+kept AS (SELECT j FROM w WHERE all_ok = 1 AND (t0 IS NULL OR gathered_before < t0)),
+recs AS (SELECT unnest(json_extract(j, '$.result.records[*]')) AS r FROM kept),
+txt AS (
+  SELECT json_extract_string(r, '$._id') AS _id, json_extract_string(r, '$.month') AS month,
+    json_extract_string(r, '$.bidding_no') AS bidding_no, json_extract_string(r, '$.vehicle_class') AS vehicle_class,
+    json_extract_string(r, '$.quota') AS quota, json_extract_string(r, '$.bids_success') AS bids_success,
+    json_extract_string(r, '$.bids_received') AS bids_received, json_extract_string(r, '$.premium') AS premium
+  FROM recs
+)
+SELECT {_int_text('_id')} AS _id, month, {_int_text('bidding_no')} AS bidding_no, vehicle_class,
+  {_int_text('quota')} AS quota, {_int_text('bids_success')} AS bids_success,
+  {_int_text('bids_received')} AS bids_received, {_int_text('premium')} AS premium
+FROM txt"""
