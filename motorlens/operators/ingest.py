@@ -22,12 +22,12 @@ def derive_age(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     certificates past ten years give negative months.
     """
     days = F.datediff(F.lit(as_of), F.col("reg_date"))
-    return df.withColumns(
-        {
-            "car_age_years": days / F.lit(DAYS_PER_YEAR),
-            "coe_months_left": (F.lit(COE_LIFE_DAYS) - days) / F.lit(DAYS_PER_MONTH),
-        }
-    )
+    derived = {"car_age_years": days / F.lit(DAYS_PER_YEAR)}
+    # A months-left column already supplied (whole months from the loan
+    # eligibility step) is kept; otherwise the fractional estimate is added.
+    if "coe_months_left" not in df.columns:
+        derived["coe_months_left"] = (F.lit(COE_LIFE_DAYS) - days) / F.lit(DAYS_PER_MONTH)
+    return df.withColumns(derived)
 
 
 def stamp_lineage(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -45,6 +45,35 @@ def _market_side(market: DataFrame) -> DataFrame:
     return market.select(*MARKET_COLUMNS).withColumn("m_type", F.lower(F.col("type_of_vehicle")))
 
 
+def filter_vehicle_type(df: DataFrame, vehicle_type: str | None) -> DataFrame:
+    """Listings of one vehicle type, ignoring case and outer white space;
+    no filter when the type is null or empty."""
+    if vehicle_type is None or not vehicle_type.strip():
+        return df
+    return df.filter(F.lower(F.col("type_of_vehicle")) == F.lit(vehicle_type.strip().lower()))
+
+
+def filter_months_left(df: DataFrame, min_months: float | None = RECOMMEND.default_min_coe_months) -> DataFrame:
+    """Listings with at least ``min_months`` of certificate left; off for null or 0."""
+    return df.filter(F.col("coe_months_left") >= F.lit(float(min_months))) if min_months else df
+
+
+def filter_monthly_budget(df: DataFrame, max_monthly: float | None) -> DataFrame:
+    """Listings whose monthly instalment fits the budget; off for null or 0."""
+    return df.filter(F.col("monthly_installment") <= F.lit(float(max_monthly))) if max_monthly else df
+
+
+def filter_max_price(df: DataFrame, max_price: float | None) -> DataFrame:
+    """Listings at or under a price ceiling; off for null or 0."""
+    return df.filter(F.col("price") <= F.lit(float(max_price))) if max_price else df
+
+
+def lookup_listings(catalog: DataFrame, urls: DataFrame) -> DataFrame:
+    """Catalog rows of the given listing keys (a table with a ``url`` column);
+    unknown keys are simply absent."""
+    return catalog.join(urls.select("url").distinct(), "url", "left_semi")
+
+
 def _active(col: Column) -> Column:
     """A numeric constraint is off when null or 0."""
     return F.when(col != 0, col)
@@ -403,11 +432,7 @@ def browse_catalog(
     page each falls on. An unknown sort column orders by url alone."""
     if not 1 <= page_size <= 100:
         raise ValueError("page_size must lie between 1 and 100")
-    df = market
-    if vehicle_type is not None and vehicle_type.strip():
-        df = df.filter(F.lower(F.col("type_of_vehicle")) == F.lit(vehicle_type.strip().lower()))
-    if max_price:
-        df = df.filter(F.col("price") <= F.lit(float(max_price)))
+    df = filter_max_price(filter_vehicle_type(market, vehicle_type), max_price)
     order = []
     if sort_by in market.columns:
         key = F.col(sort_by)
