@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import money
 from motorlens.functions.parsing import parse_money, parse_reg_date
-from motorlens.operators.clean import first_per_key
 from motorlens.policy import (
     COE_LIFE_YEARS,
     DAYS_PER_MONTH,
@@ -250,14 +249,3 @@ def long_life_shortlist(processed: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-__all__ = [
-    "FINANCE_COLUMNS",
-    "financial_columns",
-    "value_listings",
-    "loan_eligibility",
-    "trade_in_quotes",
-    "financial_profiles",
-    "process_snapshot",
-    "long_life_shortlist",
-    "first_per_key",
-]

@@ -146,6 +146,27 @@ def profile(df: DataFrame, exact: bool = False) -> DataFrame:
     return joined.withColumn("_pos", position[F.col("column_name")]).orderBy("_pos").drop("_pos")
 
 
+def null_shares(df: DataFrame) -> DataFrame:
+    """Null count and share per column (NaN counted for floats), with the
+    row count: one aggregate, for checks that need nothing else."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(_null_test(f.name, f.dataType)).alias(f"n{i}") for i, f in enumerate(df.schema.fields)]
+    wide = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").cast("long").alias("null_count"))
+            for i, f in enumerate(df.schema.fields)
+        ]
+    )
+    out = wide.select(F.col("_rows").alias("row_count"), F.explode(rows).alias("r")).select("row_count", "r.*")
+    return out.withColumn(
+        "null_pct",
+        F.when(F.col("row_count") == 0, F.lit(0.0)).otherwise(
+            F.round(F.lit(100.0) * F.col("null_count") / F.col("row_count"), 2)
+        ),
+    )
+
+
 def high_null_columns(profiled: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Columns whose null share exceeds ``threshold`` percent, worst first."""
     kept = profiled.filter(F.col("null_pct") > threshold)

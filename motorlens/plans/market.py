@@ -7,7 +7,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motorlens.operators import finance, ingest, recommend
 from motorlens.policy import DEFAULT_AS_OF
@@ -27,10 +26,15 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "owner_requests")
 
 
-def market(spark: SparkSession, base_dir: str, materialize: bool = True) -> DataFrame:
-    """Market rows with finance columns. Materialised once in the shared
-    checkpoint folder because several joins scan it."""
+def market(
+    spark: SparkSession, base_dir: str, materialize: bool = True, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Market rows with finance columns, optionally narrowed to ``columns``.
+    Materialised once in the shared checkpoint folder when several joins scan
+    it; a checkpoint cannot prune columns, so callers narrow it first."""
     rows = recommend.market_rows(listings(spark, base_dir))
+    if columns:
+        rows = rows.select(*columns)
     return cut_lineage(rows) if materialize else rows
 
 
@@ -66,7 +70,7 @@ def run_recommend_replacements(spark: SparkSession, base_dir: str, out_dir: str
     """Rank replacements for every owner and write the per-request summary
     (trade-in quote and candidate count, requests without candidates too)."""
     out_dir = out_dir or job_dir(spark, "recommend_replacements")
-    m = market(spark, base_dir)
+    m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
     reqs = requests(spark, base_dir)
     stats = cut_lineage(recommend.recommendation_stats(m, reqs))
     write_json(recommend.recommendation_summary(m, reqs, stats=stats), f"{out_dir}/summary")
@@ -77,7 +81,7 @@ def run_explore_category(spark: SparkSession, base_dir: str, out_dir: str | None
     """Rank listings of another vehicle type for exploring owners, and report
     the available types to those whose category is empty."""
     out_dir = out_dir or job_dir(spark, "explore_category")
-    m = market(spark, base_dir)
+    m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
     reqs = requests(spark, base_dir)
     write_json(recommend.explore_unmatched(m, reqs), f"{out_dir}/unmatched")
     return recommend.explore_category(m, reqs)

@@ -107,12 +107,12 @@ def run_ingest_and_profile(
 
 
 def run_high_null_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.high_null_columns(quality.profile(listings(spark, base_dir)))
+    return quality.high_null_columns(quality.null_shares(listings(spark, base_dir)))
 
 
 def run_profile_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     lst = listings(spark, base_dir)
-    return quality.profile_overview(lst, quality.profile(lst))
+    return quality.profile_overview(lst, quality.null_shares(lst))
 
 
 def run_missing_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
