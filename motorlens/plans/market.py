@@ -55,15 +55,15 @@ def run_financial_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_match_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.match_constraints(market(spark, base_dir, materialize=False), requests(spark, base_dir))
+    return recommend.match_constraints(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
 
 
 def run_filter_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.filter_funnel(market(spark, base_dir, materialize=False), requests(spark, base_dir))
+    return recommend.filter_funnel(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
 
 
 def run_candidate_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.candidate_ranges(market(spark, base_dir, materialize=False), requests(spark, base_dir))
+    return recommend.candidate_ranges(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
 
 
 def run_recommend_replacements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
