@@ -85,3 +85,22 @@ def test_arrival_rates_fill_idle_hours(spark, small_dir):
         ((F.max("bucket_start").cast("long") - F.min("bucket_start").cast("long")) / 3600 + 1).alias("hours"),
     )
     assert all(r.n == r.hours for r in spans.collect())
+
+
+def test_resume_collection_restart_and_rules(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = streams.run_resume_collection(spark, base, out_dir=out)
+    again = streams.run_resume_collection(spark, base, out_dir=out)
+    assert sorted(first.collect()) == sorted(again.collect())
+    assert first.count() == first.select("url").distinct().count()
+    # Brute force: complete records of unstored URLs, earliest fetch per URL.
+    from motorlens.operators import extract
+    from motorlens.sources.tables import read_table
+
+    pages = read_table(spark, base, "listing_pages")
+    stored = read_table(spark, base, "raw_listings").select("url").filter(F.col("url").isNotNull())
+    recs = extract.pages_to_records(pages).filter("is_complete").join(stored, "url", "left_anti")
+    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    expected = recs.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("page_id").collect()
+    assert sorted(r.page_id for r in first.collect()) == sorted(r.page_id for r in expected)
