@@ -92,15 +92,15 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
     return raw.join(F.broadcast(latest), raw["snapshot_date"] == latest["_latest"], "left_semi")
 
 
-def quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Each raw record with its reject reason: `missing_transmission` when the
-    transmission is null or blank, else null (the record is kept)."""
+def reject_reason() -> Column:
+    """`missing_transmission` when the transmission is null or blank, else null."""
     blank = F.coalesce(strip_ws(F.col("transmission")) == F.lit(""), F.lit(True))
-    return raw.select(
-        "ingest_seq",
-        "url",
-        F.when(blank, F.lit("missing_transmission")).alias("reject_reason"),
-    )
+    return F.when(blank, F.lit("missing_transmission"))
+
+
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """Each raw record with its reject reason; a null reason keeps the record."""
+    return raw.select("ingest_seq", "url", reject_reason().alias("reject_reason"))
 
 
 def _names_where(flags: dict[str, Column]) -> Column:

@@ -90,12 +90,10 @@ def run_quarantine_rows(spark: SparkSession, base_dir: str, out_dir: str | None
     """Split raw records into kept and quarantined folders; return the verdicts."""
     out_dir = out_dir or job_dir(spark, "quarantine_rows")
     raw = raw_listings(spark, base_dir)
-    verdicts = clean.quarantine_rows(raw)
-    reasons = verdicts.select(F.col("ingest_seq").alias("_seq"), "reject_reason")
-    tagged = raw.join(reasons, raw["ingest_seq"] == reasons["_seq"]).drop("_seq")
+    tagged = raw.withColumn("reject_reason", clean.reject_reason())
     write_parquet(tagged.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantined")
     write_parquet(tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason"), f"{out_dir}/kept")
-    return verdicts
+    return clean.quarantine_rows(raw)
 
 
 def run_backfill_missing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

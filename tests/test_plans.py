@@ -104,3 +104,22 @@ def test_resume_collection_restart_and_rules(spark, data_root):
     w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     expected = recs.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("page_id").collect()
     assert sorted(r.page_id for r in first.collect()) == sorted(r.page_id for r in expected)
+
+
+def test_first_sighting_with_a_hot_url(spark):
+    from motorlens.operators.clean import first_per_key
+
+    # A third of the rows share one URL; the rest are spread out.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 997).cast("string"))).alias("url"),
+        F.date_add(F.lit("2025-06-06").cast("date"), ((F.col("id") * 7) % 35).cast("int")).alias("snapshot_date"),
+        (F.lit(100000) - F.col("id")).alias("ingest_seq"),
+        F.col("id").cast("string").alias("payload"),
+    ).repartition(6)
+    got = {r.url: (r.snapshot_date, r.ingest_seq, r.payload) for r in first_per_key(rows, "url").collect()}
+    w = Window.partitionBy("url").orderBy("snapshot_date", "ingest_seq")
+    want = {
+        r.url: (r.snapshot_date, r.ingest_seq, r.payload)
+        for r in rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").collect()
+    }
+    assert got == want
