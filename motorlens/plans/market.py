@@ -103,3 +103,17 @@ def run_browse_catalog(
     return recommend.browse_catalog(
         market(spark, base_dir, materialize=False), vehicle_type, max_price, sort_by, sort_order, page_size
     )
+
+
+def run_recommendation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per recommend request, including those with no candidates: the trade-in
+    quote and the number of candidate listings."""
+    m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
+    return recommend.recommendation_summary(m, requests(spark, base_dir))
+
+
+def run_explore_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Explore requests whose category has no listing, with the sorted vehicle
+    types the market offers instead."""
+    m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
+    return recommend.explore_unmatched(m, requests(spark, base_dir))

@@ -772,3 +772,26 @@ SELECT {_int_text('_id')} AS _id, month, {_int_text('bidding_no')} AS bidding_no
   {_int_text('quota')} AS quota, {_int_text('bids_success')} AS bids_success,
   {_int_text('bids_received')} AS bids_received, {_int_text('premium')} AS premium
 FROM txt"""
+
+
+RECOMMENDATION_SUMMARY = f"""WITH {VALUED_CTE}, {CANDIDATES_CTE}, {QUOTED_CTE}
+SELECT q.request_id, q.parf_rebate, q.coe_rebate, q.scrap_value, count(c.url) AS candidates
+FROM quoted q LEFT JOIN cand c USING (request_id)
+WHERE q.mode = 'recommend'
+GROUP BY q.request_id, q.parf_rebate, q.coe_rebate, q.scrap_value"""
+
+EXPLORE_UNMATCHED = f"""WITH {VALUED_CTE},
+req AS (
+  SELECT request_id, target_type, lower({_trim('target_type')}) AS c_type,
+    CASE WHEN max_budget <> 0 THEN max_budget END AS c_price
+  FROM owner_requests WHERE mode = 'explore' AND {_trim('target_type')} <> ''
+),
+counts AS (
+  SELECT r.request_id, r.target_type, count(m.url) AS n
+  FROM req r LEFT JOIN market m
+    ON lower(m.type_of_vehicle) = r.c_type AND (r.c_price IS NULL OR m.price <= r.c_price)
+  GROUP BY r.request_id, r.target_type
+)
+SELECT request_id, target_type,
+  (SELECT list_sort(list_distinct(list(type_of_vehicle))) FROM market) AS available_types
+FROM counts WHERE n = 0"""
