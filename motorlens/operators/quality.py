@@ -73,7 +73,9 @@ def _column_stats(df: DataFrame, exact: bool = False) -> DataFrame:
             value = F.when(~F.isnan(col), col) if _is_float(dtype) else col
             x = value.cast("double")
             if exact:
-                sort_key = f"CASE WHEN NOT isnan(`{name}`) THEN CAST(`{name}` AS DOUBLE) END" if _is_float(dtype) else f"CAST(`{name}` AS DOUBLE)"
+                sort_key = f"CAST(`{name}` AS DOUBLE)"
+                if _is_float(dtype):
+                    sort_key = f"CASE WHEN NOT isnan(`{name}`) THEN {sort_key} END"
                 quantiles = F.array(
                     *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {sort_key})") for q in (0.25, 0.5, 0.75)]
                 )

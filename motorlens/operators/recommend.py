@@ -212,7 +212,10 @@ def constraint_set_stats(market: DataFrame, constraints: DataFrame, max_rows: in
         # Sets without a type constraint pass every market row at this step;
         # callers that need the count fill it from the market size.
         F.when(F.col("c_type").isNotNull(), F.coalesce(F.col("t_rows"), F.lit(0))).cast("long").alias("n_after_type"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_after_months", "n_after_budget", "n_candidates")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("n_after_months", "n_after_budget", "n_candidates")
+        ],
         *[F.col(f"{b}_{f}") for f in FEATURES for b in ("min", "max")],
     )
 
@@ -221,7 +224,10 @@ def _with_set_stats(constraints: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach set statistics to each request by null-safe equality on the
     constraint columns; sets no listing passes get zero counts."""
     cond = None
-    s = stats.select(*[F.col(c).alias(f"s_{c}") for c in CONSTRAINT_COLUMNS], *[c for c in stats.columns if c not in CONSTRAINT_COLUMNS])
+    s = stats.select(
+        *[F.col(c).alias(f"s_{c}") for c in CONSTRAINT_COLUMNS],
+        *[c for c in stats.columns if c not in CONSTRAINT_COLUMNS],
+    )
     for c in CONSTRAINT_COLUMNS:
         part = F.col(c).eqNullSafe(F.col(f"s_{c}"))
         cond = part if cond is None else cond & part
