@@ -77,3 +77,24 @@ def test_importances(spark, valuation):
         assert max(r.relative for r in rs) == 1.0
         if model != "linear":
             assert math.isclose(sum(r.importance for r in rs), 1.0, rel_tol=1e-9)
+
+
+def test_catalog_rows(spark, data_root, valuation):
+    from pyspark.sql import types as T
+
+    from motorlens.plans import market as market_plan
+
+    catalog = pricing_plan.catalog_rows(valuation)
+    assert tuple(catalog.columns) == pricing_plan.CATALOG_COLUMNS
+    assert isinstance(catalog.schema["arf"].dataType, T.IntegerType)
+    assert isinstance(catalog.schema["reg_date"].dataType, T.StringType)
+    assert catalog.count() == valuation.flagged.count()
+    # Finance columns come from the listed (not imputed) values.
+    valued = market_plan.run_value_listings(spark, f"{data_root}/sf0.01").select(
+        "url", F.col("scrap_value").alias("sv"), F.col("monthly_installment").alias("mi")
+    )
+    mismatched = catalog.join(valued, "url").filter(
+        ~F.col("scrap_value").eqNullSafe(F.col("sv")) | ~F.col("monthly_installment").eqNullSafe(F.col("mi"))
+    )
+    assert mismatched.count() == 0
+    assert catalog.filter(F.col("mileage").isNull() | F.col("power").isNull()).count() == 0
