@@ -175,25 +175,35 @@ def match_constraints(market: DataFrame, requests: DataFrame, max_rows: int = DE
     return pairs.select("request_id", "url", "price", "monthly_installment", "coe_months_left")
 
 
-def constraint_set_stats(market: DataFrame, constraints: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Funnel counts and feature ranges per distinct constraint set.
-
-    Requests sharing constraints share this work. Rows passing the type are
-    counted per type (a small aggregate); pairs are joined on the type and the
-    months-left constraint, and the budget and price constraints are counted
-    cumulatively in the same aggregate. Feature minima and maxima cover rows
-    passing all constraints.
+def constraint_set_stats(
+    market: DataFrame,
+    constraints: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    funnel: bool = True,
+) -> DataFrame:
+    """Candidate counts and feature ranges per distinct constraint set.
+
+    Requests sharing constraints share this work. With ``funnel``, pairs are
+    joined on the type and the months-left constraint, and the budget and
+    price constraints are counted cumulatively in the same aggregate; without
+    it, pairs are joined on all constraints, which produces only candidates.
+    Feature minima and maxima cover rows passing all constraints.
     """
     side = _market_side(market)
     sets = constraints.select(*CONSTRAINT_COLUMNS).distinct()
-    pairs = _join_market(side, sets, _passes("c_min"), max_rows)
-    budget_ok = _passes("c_budget")
-    all_ok = budget_ok & _passes("c_price")
-    aggs = [
-        F.count(F.lit(1)).alias("n_after_months"),
-        F.count_if(budget_ok).alias("n_after_budget"),
-        F.count_if(all_ok).alias("n_candidates"),
-    ]
+    if funnel:
+        pairs = _join_market(side, sets, _passes("c_min"), max_rows)
+        budget_ok = _passes("c_budget")
+        all_ok = budget_ok & _passes("c_price")
+        aggs = [
+            F.count(F.lit(1)).alias("n_after_months"),
+            F.count_if(budget_ok).alias("n_after_budget"),
+            F.count_if(all_ok).alias("n_candidates"),
+        ]
+    else:
+        pairs = _join_market(side, sets, _range_condition(), max_rows)
+        all_ok = F.lit(True)
+        aggs = [F.count(F.lit(1)).alias("n_candidates")]
     for f in FEATURES:
         aggs.append(F.min(F.when(all_ok, F.col(f))).alias(f"min_{f}"))
         aggs.append(F.max(F.when(all_ok, F.col(f))).alias(f"max_{f}"))
@@ -204,20 +214,21 @@ def constraint_set_stats(market: DataFrame, constraints: DataFrame, max_rows: in
         part = F.col(c).eqNullSafe(F.col(f"s_{c}"))
         cond = part if cond is None else cond & part
     full = sets.join(stats, cond, "left").drop(*[f"s_{c}" for c in CONSTRAINT_COLUMNS])
+    counts = [
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+        for c in ("n_after_months", "n_after_budget", "n_candidates")
+        if funnel or c == "n_candidates"
+    ]
+    ranges = [F.col(f"{b}_{f}") for f in FEATURES for b in ("min", "max")]
+    if not funnel:
+        return full.select(*CONSTRAINT_COLUMNS, *counts, *ranges)
     # Rows per type key; Spark broadcasts it at run time when it is small.
     per_type = side.groupBy(F.col("m_type").alias("t_type")).agg(F.count(F.lit(1)).alias("t_rows"))
     full = full.join(per_type, full["c_type"] == per_type["t_type"], "left")
-    return full.select(
-        *CONSTRAINT_COLUMNS,
-        # Sets without a type constraint pass every market row at this step;
-        # callers that need the count fill it from the market size.
-        F.when(F.col("c_type").isNotNull(), F.coalesce(F.col("t_rows"), F.lit(0))).cast("long").alias("n_after_type"),
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("n_after_months", "n_after_budget", "n_candidates")
-        ],
-        *[F.col(f"{b}_{f}") for f in FEATURES for b in ("min", "max")],
-    )
+    # Sets without a type constraint pass every market row at the type step;
+    # callers that need that count fill it from the market size.
+    after_type = F.when(F.col("c_type").isNotNull(), F.coalesce(F.col("t_rows"), F.lit(0))).cast("long")
+    return full.select(*CONSTRAINT_COLUMNS, after_type.alias("n_after_type"), *counts, *ranges)
 
 
 def _with_set_stats(constraints: DataFrame, stats: DataFrame) -> DataFrame:
@@ -270,7 +281,7 @@ def candidate_ranges(market: DataFrame, requests: DataFrame, max_rows: int = DEF
     """Minimum, maximum and range of each similarity feature over each
     request's candidates; requests without candidates have no rows."""
     constraints = recommend_constraints(requests)
-    stats = constraint_set_stats(market, constraints, max_rows)
+    stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     joined = _with_set_stats(constraints, stats).filter(F.col("n_candidates") > 0)
     ranged = joined.select("request_id", *_range_columns())
     stacked = F.explode(
@@ -333,7 +344,7 @@ def ranked_candidates(
     market moves only its best rows.
     """
     if stats is None:
-        stats = constraint_set_stats(market, constraints, max_rows)
+        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     # One small row per request, scanned by the join and its size check:
     # materialised once so the statistics are not recomputed for each.
     owners = cut_lineage(_owner_side(constraints, stats).drop(*[f"hi_{f}" for f in FEATURES]))
@@ -369,7 +380,7 @@ def recommend_replacements(
 def recommendation_stats(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Statistics of the recommend requests' constraint sets, to share
     between the ranking and the summary."""
-    return constraint_set_stats(market, recommend_constraints(requests), max_rows)
+    return constraint_set_stats(market, recommend_constraints(requests), max_rows, funnel=False)
 
 
 def recommendation_summary(
@@ -382,7 +393,7 @@ def recommendation_summary(
     trade-in quote and the number of candidates."""
     constraints = trade_in_columns(recommend_constraints(requests))
     if stats is None:
-        stats = constraint_set_stats(market, constraints, max_rows)
+        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     return _with_set_stats(constraints, stats).select(
         "request_id", "parf_rebate", "coe_rebate", "scrap_value", F.col("n_candidates").alias("candidates")
     )
@@ -408,7 +419,7 @@ def explore_unmatched(market: DataFrame, requests: DataFrame, max_rows: int = DE
     """Explore requests whose category is empty, with the sorted list of
     vehicle types the market does offer."""
     constraints = explore_constraints(requests)
-    stats = constraint_set_stats(market, constraints, max_rows)
+    stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     empty = _with_set_stats(constraints, stats).filter(F.col("n_candidates") == 0)
     # A global aggregate: exactly one row holding the distinct vehicle types.
     offered = market.agg(F.array_sort(F.collect_set("type_of_vehicle")).alias("available_types"), F.lit(1).alias("_one"))
