@@ -106,8 +106,7 @@ def stream_collection_totals(spark: SparkSession, base_dir: str, out_dir: str) -
         write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), counts, batch_id)
         write_batch(batch.select("carmodel").filter(F.col("carmodel").isNotNull()).distinct(), models, batch_id)
         write_batch(batch.select("dealer").filter(F.col("dealer").isNotNull()).distinct(), dealers, batch_id)
-        totals = current_totals(spark, counts, models, dealers).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        totals.write.mode("append").parquet(progress)
+        write_batch(current_totals(spark, counts, models, dealers), progress, batch_id)
 
     run_stream(stream_table(spark, base_dir, "raw_listings"), handle, f"{out_dir}/_checkpoint", "collection_totals")
     if read_batches(spark, counts) is None:
