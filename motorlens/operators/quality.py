@@ -1,9 +1,10 @@
 """Column profiles, audits and validation checklists.
 
-A profile costs two passes whatever the number of columns: one wide
-aggregate computes every per-column statistic together, and one grouped
-count over the unpivoted string columns finds their most frequent values
-(limited to five per column before the shuffle).
+A profile costs three passes whatever the number of columns: one wide
+aggregate computes the per-column counts, moments and quantiles together,
+one aggregate over the unpivoted columns sketches their distinct counts, and
+one grouped count over the unpivoted string columns finds their most
+frequent values (limited to five per column before the shuffle).
 """
 
 from __future__ import annotations
@@ -67,8 +68,6 @@ def _column_stats(df: DataFrame, exact: bool = False) -> DataFrame:
         name, dtype = field.name, field.dataType
         col = F.col(name)
         aggs.append(F.count_if(_null_test(name, dtype)).alias(f"n{i}"))
-        distinct = F.count_distinct(col) if exact else F.approx_count_distinct(col, 0.02)
-        aggs.append(distinct.alias(f"d{i}"))
         if _is_numeric(dtype):
             value = F.when(~F.isnan(col), col) if _is_float(dtype) else col
             x = value.cast("double")
@@ -101,7 +100,6 @@ def _column_stats(df: DataFrame, exact: bool = False) -> DataFrame:
                 F.when(F.col("_rows") == 0, F.lit(0.0))
                 .otherwise(F.round(F.lit(100.0) * F.col(f"n{i}") / F.col("_rows"), 2))
                 .alias("null_pct"),
-                F.col(f"d{i}").cast("long").alias("distinct_count"),
                 (F.round(F.col(f"m{i}"), 2) if numeric else null).alias("mean"),
                 (F.round(F.col(f"s{i}"), 2) if numeric else null).alias("stddev"),
                 (F.col(f"lo{i}") if numeric else null).alias("min_value"),
@@ -116,6 +114,22 @@ def _column_stats(df: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
+def distinct_counts(df: DataFrame, exact: bool = False) -> DataFrame:
+    """Distinct non-null values per column.
+
+    The columns are unpivoted to (column, value as text) and counted per
+    column, so each column has one small sketch in the aggregate rather than
+    one wide aggregate holding a sketch for every column.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        ).alias("u")
+    ).select("u.*")
+    distinct = F.count_distinct("value") if exact else F.approx_count_distinct("value", 0.02)
+    return pairs.groupBy("column_name").agg(distinct.cast("long").alias("distinct_count"))
+
+
 def top_values(df: DataFrame, n: int = TOP_VALUES) -> DataFrame:
     """The ``n`` most frequent values of every string column, null counted as
     a value; ties by value ascending with null last."""
@@ -141,8 +155,11 @@ def profile(df: DataFrame, exact: bool = False) -> DataFrame:
     """One row per column: type, nulls (NaN counted for floats), distinct
     count, moments, quartiles and top values, plus the table's row count."""
     stats = _column_stats(df, exact)
+    # Both are one row per column of the table.
+    distinct = distinct_counts(df, exact).withColumnRenamed("column_name", "_dc")
     tops = top_values(df).withColumnRenamed("column_name", "_tc")
-    joined = stats.join(F.broadcast(tops), stats["column_name"] == tops["_tc"], "left").drop("_tc")
+    joined = stats.join(F.broadcast(distinct), stats["column_name"] == distinct["_dc"], "left").drop("_dc")
+    joined = joined.join(F.broadcast(tops), joined["column_name"] == tops["_tc"], "left").drop("_tc")
     order = {f.name: i for i, f in enumerate(df.schema.fields)}
     position = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
     return joined.withColumn("_pos", position[F.col("column_name")]).orderBy("_pos").drop("_pos")
