@@ -25,6 +25,7 @@ log = logging.getLogger("motorlens")
 
 
 def raw_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw collection, read with its declared schema."""
     return read_table(spark, base_dir, "raw_listings")
 
 
@@ -113,16 +114,20 @@ def run_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_merge_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All weekly snapshots as one raw table with the first record of each URL."""
     return clean.merge_snapshots(raw_listings(spark, base_dir))
 
 
 def run_dedup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw records collapsed where every listing field of a snapshot repeats, with copy counts."""
     return clean.dedup_rows(raw_listings(spark, base_dir))
 
 
 def run_completeness_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw record marked complete when all fourteen keyed fields were found."""
     return clean.completeness_gate(raw_listings(spark, base_dir))
 
 
 def run_repair_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw records holding `N.A.` in a repairable column, and which columns."""
     return clean.repair_worklist(raw_listings(spark, base_dir))

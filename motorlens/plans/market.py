@@ -23,6 +23,7 @@ def listings(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF)
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owners' replacement requests."""
     return read_table(spark, base_dir, "owner_requests")
 
 
@@ -38,32 +39,44 @@ def market(
     return cut_lineage(rows) if materialize else rows
 
 
+def _narrow_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The market columns the request joins use, materialised once."""
+    return market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
+
+
 def run_value_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebates, scrap value, loan terms and monthly depreciation of every typed listing."""
     return finance.value_listings(listings(spark, base_dir))
 
 
 def run_loan_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Certificate expiry, whole months left, loan ceiling and tenure eligibility per listing."""
     return finance.loan_eligibility(listings(spark, base_dir))
 
 
 def run_trade_in_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each owner's trade-in quote: registration-fee rebate plus the unused certificate."""
     return finance.trade_in_quotes(requests(spark, base_dir))
 
 
 def run_financial_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each owner's car with trade-in value, loan terms and monthly depreciation."""
     return finance.financial_profiles(requests(spark, base_dir))
 
 
 def run_match_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.match_constraints(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
+    """Every recommend request paired with the market listings meeting its constraints."""
+    return recommend.match_constraints(_narrow_market(spark, base_dir), requests(spark, base_dir))
 
 
 def run_filter_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.filter_funnel(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
+    """Per recommend request, the market listings left after each constraint in turn."""
+    return recommend.filter_funnel(_narrow_market(spark, base_dir), requests(spark, base_dir))
 
 
 def run_candidate_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return recommend.candidate_ranges(market(spark, base_dir, columns=recommend.MARKET_COLUMNS), requests(spark, base_dir))
+    """Per recommend request, each similarity feature's range over its candidates."""
+    return recommend.candidate_ranges(_narrow_market(spark, base_dir), requests(spark, base_dir))
 
 
 def run_recommend_replacements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,6 +101,7 @@ def run_explore_category(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def run_catalog_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market size, vehicle types offered and price range."""
     return recommend.catalog_stats(market(spark, base_dir, materialize=False))
 
 
@@ -100,6 +114,7 @@ def run_browse_catalog(
     sort_order: str = "asc",
     page_size: int = 20,
 ) -> DataFrame:
+    """Market listings filtered, ordered and numbered into pages."""
     return recommend.browse_catalog(
         market(spark, base_dir, materialize=False), vehicle_type, max_price, sort_by, sort_order, page_size
     )

@@ -95,6 +95,7 @@ class Training:
 
 
 def prepare_training(spark: SparkSession, base_dir: str) -> Training:
+    """Fit the feature transformation on training rows and materialise all model rows."""
     rows = split_rows(spark, base_dir)
     auctions = typed_auctions(spark, base_dir)
     features = pricing.fit_features(rows.filter(F.col("split") == "train"), auctions)
@@ -124,10 +125,12 @@ def _single_model(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def run_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible 80/20 train/test assignment of every model row, by URL hash."""
     return split_rows(spark, base_dir).select("url", "split")
 
 
 def run_index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency index of each categorical value, as the model encoders assign it."""
     return pricing.category_index(market_plan.market(spark, base_dir, materialize=False))
 
 
@@ -142,14 +145,17 @@ def run_build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elastic-net regression of price fitted on training rows; predictions for all model rows."""
     return _single_model(spark, base_dir, "linear")
 
 
 def run_fit_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random-forest regression of price fitted on training rows; predictions for all model rows."""
     return _single_model(spark, base_dir, "forest")
 
 
 def run_fit_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient-boosted trees fitted on training rows; predictions for all model rows."""
     return _single_model(spark, base_dir, "boosted")
 
 
@@ -174,6 +180,7 @@ def cross_validation(spark: SparkSession, training: Training, k: int = 5, parall
 
 
 def run_cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold cross-validated RMSE of each price model on the training rows."""
     training = prepare_training(spark, base_dir)
     out = cross_validation(spark, training)
     training.release()
@@ -181,6 +188,7 @@ def run_cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leaderboard(training: Training, cv: DataFrame | None = None) -> DataFrame:
+    """Train and test metrics of each fitted model, its CV error, and the chosen model."""
     metrics = pricing.regression_metrics(training.predictions(), ["model", "split"])
     if cv is not None:
         cv_mean = cv.select(F.col("model").alias("_cm"), "mean_rmse").distinct()
@@ -230,6 +238,7 @@ FLAG_COLUMNS = ("url", "price", "predicted_price", "price_residual", "price_resi
 
 
 def run_flag_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model row scored by the chosen model and flagged over-, fairly or underpriced."""
     v = value_with_models(spark, base_dir)
     v.training.release()
     return v.flagged.select(*FLAG_COLUMNS)
@@ -250,16 +259,19 @@ def top_deals(flagged: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_top_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten listings whose model price most exceeds the asking price."""
     v = value_with_models(spark, base_dir)
     v.training.release()
     return top_deals(v.flagged)
 
 
 def deal_breakdown(flagged: DataFrame) -> DataFrame:
+    """Rows per deal flag, the null flag included."""
     return flagged.groupBy("anomaly_flag").agg(F.count(F.lit(1)).alias("listings"))
 
 
 def run_deal_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of scored listings per deal flag."""
     v = value_with_models(spark, base_dir)
     v.training.release()
     return deal_breakdown(v.flagged)
@@ -283,6 +295,7 @@ def save_models(training: Training, path: str) -> None:
 
 
 def load_scorer(spark: SparkSession, path: str, name: str) -> tuple[FeatureModel, object]:
+    """A saved feature transformation and one saved model."""
     return FeatureModel.load(spark, f"{path}/features"), pricing.MODEL_CLASSES[name].load(f"{path}/{name}")
 
 

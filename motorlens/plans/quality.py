@@ -28,10 +28,12 @@ STORED_PROFILE_SCHEMA = T.StructType(
 
 
 def listings(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Typed listings derived from the raw collection."""
     return ingest.listings(raw_listings(spark, base_dir), as_of)
 
 
 def auctions(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Typed auction results."""
     return ingest.auctions(read_table(spark, base_dir, "auction_results"), as_of)
 
 
@@ -107,50 +109,61 @@ def run_ingest_and_profile(
 
 
 def run_high_null_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing columns with more than five percent nulls, worst first."""
     return quality.high_null_columns(quality.null_shares(listings(spark, base_dir)))
 
 
 def run_profile_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, columns, columns with nulls and columns per type family of the listings."""
     lst = listings(spark, base_dir)
     return quality.profile_overview(lst, quality.null_shares(lst))
 
 
 def run_missing_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing cells (null or `N.A.`) per raw listing field."""
     return quality.missing_value_audit(raw_listings(spark, base_dir))
 
 
 def run_cardinality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and exact distinct models, dealers and fuel types of the raw collection."""
     return quality.cardinality_summary(raw_listings(spark, base_dir))
 
 
 def run_measure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid share, range, interpolated median and mean of price and mileage."""
     return quality.measure_summary(clean.clean_listings(raw_listings(spark, base_dir)))
 
 
 def run_auction_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month span and rows of the auction series, per class and in total."""
     return quality.auction_coverage(auctions(spark, base_dir))
 
 
 def run_quality_checklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection checked against the data validation checklist."""
     return quality.quality_checklist(raw_listings(spark, base_dir), listings(spark, base_dir))
 
 
 def run_impute_group_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing measures filled with the vehicle type's median, else the overall median."""
     return enrich.impute_group_median(listings(spark, base_dir))
 
 
 def run_premium_at_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's Category B certificate premium in its registration month."""
     out = enrich.premium_at_registration(listings(spark, base_dir), auctions(spark, base_dir))
     return out.select("url", "reg_month", "coe_premium_at_reg", "premium_matched")
 
 
 def run_ratio_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly mileage and power-to-weight ratio of every listing."""
     return enrich.ratio_features(listings(spark, base_dir)).select(
         "url", "mileage_per_year", "power_to_weight", "arf_double"
     )
 
 
 def run_auction_premium_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean certificate premium per class."""
     return enrich.auction_premium_series(auctions(spark, base_dir))
 
 
@@ -206,11 +219,17 @@ def run_process_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None
     """The renewal view of the latest snapshot, exported as CSV ordered by
     renewal value; the raw snapshot is left as it is."""
     out_dir = out_dir or job_dir(spark, "process_snapshot")
-    processed = finance.process_snapshot(run_latest_snapshot(spark, base_dir), read_table(spark, base_dir, "renewal_rates"))
-    write_csv(processed.orderBy(F.col("extend_net_value_10y").desc_nulls_last(), "ingest_seq"), f"{out_dir}/processed_csv")
+    processed = _processed_snapshot(spark, base_dir)
+    ordered = processed.orderBy(F.col("extend_net_value_10y").desc_nulls_last(), "ingest_seq")
+    write_csv(ordered, f"{out_dir}/processed_csv")
     return processed
 
 
 def run_long_life_shortlist(spark: SparkSession, base_dir: str) -> DataFrame:
-    processed = finance.process_snapshot(run_latest_snapshot(spark, base_dir), read_table(spark, base_dir, "renewal_rates"))
-    return finance.long_life_shortlist(processed)
+    """The twenty processed listings with the most certificate life left."""
+    return finance.long_life_shortlist(_processed_snapshot(spark, base_dir))
+
+
+def _processed_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = run_latest_snapshot(spark, base_dir)
+    return finance.process_snapshot(latest, read_table(spark, base_dir, "renewal_rates"))

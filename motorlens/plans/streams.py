@@ -41,26 +41,31 @@ STREAMED_LISTING_COLUMNS = (
 
 
 def run_stream_ingest_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed listings loaded incrementally from arriving raw records."""
     out_dir = out_dir or job_dir(spark, "stream_ingest_listings")
     return incremental.stream_listings(spark, base_dir, out_dir).select(*STREAMED_LISTING_COLUMNS)
 
 
 def run_stream_collection_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live totals of rows and distinct models and dealers as records arrive."""
     out_dir = out_dir or job_dir(spark, "stream_collection_stats")
     return incremental.stream_collection_totals(spark, base_dir, out_dir)
 
 
 def run_ingest_rate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each collector's hourly arrivals and their ten-hour moving average."""
     out_dir = out_dir or job_dir(spark, "ingest_rate")
     return incremental.arrival_rates(incremental.stream_hourly_arrivals(spark, base_dir, out_dir))
 
 
 def run_ingest_progress(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cumulative collection against the target, with rate, time to finish and milestones."""
     out_dir = out_dir or job_dir(spark, "ingest_progress")
     return incremental.collection_progress(incremental.stream_hourly_arrivals(spark, base_dir, out_dir))
 
 
 def run_resume_collection(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete records of not-yet-stored URLs extracted from arriving pages."""
     out_dir = out_dir or job_dir(spark, "resume_collection")
     return incremental.stream_resume_collection(spark, base_dir, out_dir)
 
