@@ -399,10 +399,21 @@ def recommendation_summary(
     )
 
 
-def explore_category(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def explore_stats(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Statistics of the explore requests' categories, to share between the
+    ranking and the report of empty categories."""
+    return constraint_set_stats(market, explore_constraints(requests), max_rows, funnel=False)
+
+
+def explore_category(
+    market: DataFrame,
+    requests: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """For owners exploring a vehicle type: the most similar listings of that
     type within budget, with the trade-in discount and cost after it."""
-    ranked = ranked_candidates(market, explore_constraints(requests), max_rows)
+    ranked = ranked_candidates(market, explore_constraints(requests), max_rows, stats)
     return ranked.select(
         "request_id",
         F.col("rank").cast("int").alias("rank"),
@@ -415,15 +426,24 @@ def explore_category(market: DataFrame, requests: DataFrame, max_rows: int = DEF
     )
 
 
-def explore_unmatched(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def explore_unmatched(
+    market: DataFrame,
+    requests: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """Explore requests whose category is empty, with the sorted list of
     vehicle types the market does offer."""
     constraints = explore_constraints(requests)
-    stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
+    if stats is None:
+        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     empty = _with_set_stats(constraints, stats).filter(F.col("n_candidates") == 0)
     # A global aggregate: exactly one row holding the distinct vehicle types.
-    offered = market.agg(F.array_sort(F.collect_set("type_of_vehicle")).alias("available_types"), F.lit(1).alias("_one"))
-    return empty.select("request_id", "target_type", F.lit(1).alias("_one")).join(F.broadcast(offered), "_one").drop("_one")
+    offered = market.agg(
+        F.array_sort(F.collect_set("type_of_vehicle")).alias("available_types"), F.lit(1).alias("_one")
+    )
+    keyed = empty.select("request_id", "target_type", F.lit(1).alias("_one"))
+    return keyed.join(F.broadcast(offered), "_one").drop("_one")
 
 
 def catalog_stats(market: DataFrame) -> DataFrame:

@@ -96,8 +96,9 @@ def run_explore_category(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or job_dir(spark, "explore_category")
     m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
     reqs = requests(spark, base_dir)
-    write_json(recommend.explore_unmatched(m, reqs), f"{out_dir}/unmatched")
-    return recommend.explore_category(m, reqs)
+    stats = cut_lineage(recommend.explore_stats(m, reqs))
+    write_json(recommend.explore_unmatched(m, reqs, stats=stats), f"{out_dir}/unmatched")
+    return recommend.explore_category(m, reqs, stats=stats)
 
 
 def run_catalog_stats(spark: SparkSession, base_dir: str) -> DataFrame:
