@@ -75,3 +75,24 @@ def test_explore_and_unmatched(spark):
     assert [(r.request_id, r.url, r.total_in_category) for r in rows] == [(1, "a", 1)]
     unmatched = recommend.explore_unmatched(market(spark), reqs).collect()
     assert [(r.request_id, r.available_types) for r in unmatched] == [(2, ["SUV", "Van"])]
+
+
+def test_single_request_filters_and_lookup(spark):
+    m = market(spark)
+    assert {r.url for r in recommend.filter_vehicle_type(m, " suv ").collect()} == {"a", "b"}
+    assert recommend.filter_vehicle_type(m, "").count() == 3
+    assert {r.url for r in recommend.filter_months_left(m, 60).collect()} == {"a", "c"}
+    assert recommend.filter_months_left(m, 0).count() == 3
+    assert {r.url for r in recommend.filter_monthly_budget(m, 500.0).collect()} == {"a", "c"}
+    assert {r.url for r in recommend.filter_max_price(m, 50000.0).collect()} == {"a", "c"}
+    assert recommend.filter_max_price(m, None).count() == 3
+    keys = spark.createDataFrame([("c",), ("zzz",), ("c",)], "url string")
+    assert [r.url for r in recommend.lookup_listings(m, keys).collect()] == ["c"]
+
+
+def test_browse_pages(spark):
+    rows = recommend.browse_catalog(market(spark), sort_by="price", sort_order="desc", page_size=2).orderBy("position")
+    got = [(r.url, r.page_no, r.position) for r in rows.collect()]
+    assert got == [("b", 1, 1), ("a", 1, 2), ("c", 2, 3)]
+    unknown = recommend.browse_catalog(market(spark), sort_by="no_such_column").orderBy("position").collect()
+    assert [r.url for r in unknown] == ["a", "b", "c"]
