@@ -4,6 +4,7 @@ metrics, one chosen model, consistent flags, and reload equality."""
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 import pytest
@@ -98,3 +99,34 @@ def test_catalog_rows(spark, data_root, valuation):
     )
     assert mismatched.count() == 0
     assert catalog.filter(F.col("mileage").isNull() | F.col("power").isNull()).count() == 0
+
+
+def test_streamed_scores_equal_batch_scores(spark, data_root):
+    from motorlens.operators import recommend
+    from motorlens.plans import market as market_plan
+    from motorlens.plans import streams
+
+    base = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streamed = streams.run_score_new_listings(spark, base, out_dir=out)
+    again = streams.run_score_new_listings(spark, base, out_dir=out)
+    assert streamed.count() == streamed.select("url").distinct().count()
+    # The saved model scores the same model rows in one batch.
+    rows = pricing.model_rows(recommend.market_rows(market_plan.listings(spark, base)))
+    chosen = [p.name for p in os.scandir(f"{out}/models") if p.name != "features"]
+    assert len(chosen) == 3
+    batch = None
+    for name in chosen:
+        scored = pricing_plan.score_with_saved(
+            spark, f"{out}/models", name, rows, pricing_plan.typed_auctions(spark, base)
+        ).select("url", F.col("predicted_price").alias(f"p_{name}"))
+        batch = scored if batch is None else batch.join(scored, "url")
+    joined = streamed.join(batch, "url")
+    assert joined.count() == rows.count() == streamed.count()
+    # The stream used one of the saved models for every row.
+    matches = [
+        joined.filter(F.abs(F.col("predicted_price") - F.col(f"p_{n}")) <= 1e-9 * F.abs(F.col(f"p_{n}"))).count()
+        for n in chosen
+    ]
+    assert max(matches) == rows.count()
+    assert sorted(again.collect()) == sorted(streamed.collect())
