@@ -484,3 +484,23 @@ def browse_catalog(
         "type_of_vehicle",
         "price",
     )
+
+
+def catalog_page(
+    market: DataFrame,
+    page: int = 1,
+    vehicle_type: str | None = None,
+    max_price: float | None = None,
+    sort_by: str = "price",
+    sort_order: str = "asc",
+    page_size: int = 20,
+) -> DataFrame:
+    """One page of the browsed catalog (pages count from 1), with the number
+    of listings the filters keep on every row."""
+    if page < 1:
+        raise ValueError("pages count from 1")
+    numbered = browse_catalog(market, vehicle_type, max_price, sort_by, sort_order, page_size)
+    # The kept total is one number: the numbered table is materialised, so
+    # counting it rereads the checkpoint rather than the source.
+    total = numbered.count()
+    return numbered.filter(F.col("page_no") == page).withColumn("total_rows", F.lit(total).cast("long"))

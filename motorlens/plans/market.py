@@ -133,3 +133,19 @@ def run_explore_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     types the market offers instead."""
     m = market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
     return recommend.explore_unmatched(m, requests(spark, base_dir))
+
+
+def run_catalog_page(
+    spark: SparkSession,
+    base_dir: str,
+    page: int = 1,
+    vehicle_type: str | None = None,
+    max_price: float | None = None,
+    sort_by: str = "price",
+    sort_order: str = "asc",
+    page_size: int = 20,
+) -> DataFrame:
+    """One page of the market listings in the chosen order, with the total."""
+    return recommend.catalog_page(
+        market(spark, base_dir, materialize=False), page, vehicle_type, max_price, sort_by, sort_order, page_size
+    )

@@ -795,3 +795,13 @@ counts AS (
 SELECT request_id, target_type,
   (SELECT list_sort(list_distinct(list(type_of_vehicle))) FROM market) AS available_types
 FROM counts WHERE n = 0"""
+
+CATALOG_PAGE = f"""WITH {VALUED_CTE},
+numbered AS (
+  SELECT url, carmodel, type_of_vehicle, price,
+    row_number() OVER (ORDER BY price ASC NULLS LAST, url) AS position
+  FROM market
+)
+SELECT url, CAST((position - 1) // 20 + 1 AS INTEGER) AS page_no, position, carmodel, type_of_vehicle, price,
+  (SELECT count(*) FROM market) AS total_rows
+FROM numbered WHERE position <= 20"""
