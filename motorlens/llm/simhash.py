@@ -130,6 +130,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` without near-duplicates: each group keeps the document
+    with its smallest ``doc_id``, once.
+
+    Rows without ``doc_id`` give way to any document of their group; where a
+    group has none, one row per fingerprint stays.
+    """
+    groups = cut_lineage(near_duplicates(docs))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nameless = groups.where("doc_id IS NULL AND component_id IS NULL").select("fingerprint").distinct()
+    rows = add_fingerprint(docs.where("doc_id IS NULL").select("text", F.struct("*").alias("document")))
+    others = rows.join(nameless, "fingerprint", "left_semi").dropDuplicates(["fingerprint"])
+    return named.select(*docs.columns).unionAll(others.select("document.*"))
+
+
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and component of every document."""
     found = near_duplicates(read_table(spark, base_dir, "documents"))

@@ -76,3 +76,6 @@ def test_documents_join_their_component(spark):
         [(9, 4), (4, 4), (4, 4), (7, 4 if end_is_near else 7), (5, 5), (2, 2), (3, 2), (0, 2), (0, 0)]
     )
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 4, 5] + [7] * (not end_is_near)
