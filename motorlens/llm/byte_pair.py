@@ -2,150 +2,49 @@
 
 The words of the corpus are counted; the most frequent are merged once and
 compiled, with their ids, into a minimal automaton that every executor maps
-into memory. Tasks look words up there and merge only unseen ones. Since both
-ways apply the same merges, the automaton changes the speed, never the ids.
+into memory. Tasks look words up there and merge only unseen ones. Both ways
+apply the merges of the tokenizer file, so the automaton never changes an id.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
-import re
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from motorlens.llm.library_tokens import REMEMBERED_PARTS, WordwiseTokenizer, byte_characters, shipped_tokenizer
 from motorlens.llm.shipped_files import ship_file, shipped_path
 from motorlens.llm.word_automaton import Lexicon, compile_lexicon
+from motorlens.session import cut_lineage
 from motorlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# The split pattern of byte-level vocabularies.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Elsewhere, Unicode versions differ on what is a letter; texts with such
-# characters are split by the tokenizer's own code.
-SETTLED = re.compile("[\x00-՗ഀ-₀₠-Ꟁ가-힣]*")
-
-LEXICON_WORDS = 32_768
+LEXICON_WORDS = 200_000
 MAX_LEXICON_WORD_BYTES = 64
-# Distinct words a task remembers or counts before it starts afresh.
-REMEMBERED_WORDS = 300_000
-SHORT_WORD_BYTES = 48
-
 
-def byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: visible
-    Latin-1 characters for themselves, the others from U+0100 on."""
-    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + place): b for place, b in enumerate(others)}
 
+class Decoder:
+    """Texts of ids for one byte-level vocabulary file."""
 
-class BytePairCoder:
-    """Ids of texts and texts of ids for one byte-level vocabulary file."""
-
-    def __init__(self, path: str, lexicon: Lexicon | None = None):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        vocabulary, as_byte = spec["model"]["vocab"], byte_characters()
-        self.lexicon = lexicon
-        self.splitter = Tokenizer.from_file(path).pre_tokenizer
-        self.byte_ids = [0] * 256
-        self.texts: dict[int, bytes] = {}
-        for token, number in vocabulary.items():
-            self.texts[number] = bytes(as_byte[char] for char in token) if set(token) <= as_byte.keys() else token.encode()
-            if len(token) == 1:
-                self.byte_ids[as_byte[token]] = number
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges.setdefault((vocabulary[left], vocabulary[right]), (rank, vocabulary[left + right]))
-        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.texts.update({number: token.encode() for token, number in self.special.items()})
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
-
-    def merge(self, word: bytes) -> list[int]:
-        """Apply the merges to one word, the earliest learned first."""
-        ids = [self.byte_ids[byte] for byte in word]
-        if len(ids) > SHORT_WORD_BYTES:
-            return self._merge_long(ids)
-        merges = self.merges
-        while len(ids) > 1:
-            best = min((merges[pair] + pair for pair in zip(ids, ids[1:]) if pair in merges), default=None)
-            if best is None:
-                break
-            _, merged, left, right = best
-            joined, place = [], 0
-            while place < len(ids):
-                if ids[place] == left and ids[place + 1 : place + 2] == [right]:
-                    joined.append(merged)
-                    place += 2
-                else:
-                    joined.append(ids[place])
-                    place += 1
-            ids = joined
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same merges by way of a queue, for words of any length."""
-        merges = self.merges
-        following = list(range(1, len(ids) + 1))
-        previous = list(range(-1, len(ids) - 1))
-        queue = [(*merges[pair], place, *pair) for place, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        queue = [(rank, place, merged, left, right) for rank, merged, place, left, right in queue]
-        heapq.heapify(queue)
-        while queue:
-            _, place, merged, left, right = heapq.heappop(queue)
-            after = following[place]
-            if ids[place] != left or after >= len(ids) or ids[after] != right:
-                continue
-            ids[place], ids[after] = merged, -1
-            following[place] = following[after]
-            if following[place] < len(ids):
-                previous[following[place]] = place
-            for start, end in ((previous[place], place), (place, following[place])):
-                if start >= 0 and end < len(ids) and (ids[start], ids[end]) in merges:
-                    rank, joined = merges[ids[start], ids[end]]
-                    heapq.heappush(queue, (rank, start, joined, ids[start], ids[end]))
-        return [number for number in ids if number >= 0]
-
-    def split(self, text: str) -> list[str]:
-        """The words that merges never cross."""
-        if SETTLED.fullmatch(text):
-            return WORD.findall(text)
-        return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
-
-    def _ids_of_word(self, word: str) -> bytes:
-        data = word.encode()
-        ids = self.lexicon.get(data) if self.lexicon else None
-        packed = np.array(ids if ids is not None else self.merge(data), "<i4").tobytes()
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        self.known[word] = packed
-        return packed
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; special tokens spelled out in it keep their own id."""
-        parts = self.special_pattern.split(text) if self.special_pattern else [text]
-        packed = []
-        for part in parts:
-            if part in self.special:
-                packed.append(np.array([self.special[part]], "<i4").tobytes())
-            elif part:
-                known = self.known.get
-                packed.extend([known(word) or self._ids_of_word(word) for word in self.split(part)])
-        return np.frombuffer(b"".join(packed), "<i4")
+        as_byte = byte_characters()
+        self.texts = {
+            number: bytes(as_byte[char] for char in token) if set(token) <= as_byte.keys() else token.encode()
+            for token, number in spec["model"]["vocab"].items()
+        }
+        self.texts.update({token["id"]: token["content"].encode() for token in spec["added_tokens"]})
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; unknown ids are skipped, broken UTF-8 is replaced."""
@@ -153,46 +52,62 @@ class BytePairCoder:
         return b"".join([texts.get(number, b"") for number in ids]).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _coder(tokenizer: str, lexicon: str | None) -> BytePairCoder:
-    return BytePairCoder(shipped_path(tokenizer), Lexicon(shipped_path(lexicon)) if lexicon else None)
+@lru_cache(maxsize=1)
+def _decoder(tokenizer: str) -> Decoder:
+    return Decoder(shipped_path(tokenizer))
+
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, lexicon: str) -> WordwiseTokenizer:
+    return WordwiseTokenizer(shipped_path(tokenizer), Lexicon(shipped_path(lexicon)))
 
-def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``word`` and ``count`` over the whole texts of ``docs``."""
+
+def count_parts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``part`` and ``count`` over the whole texts of ``docs``, except those
+    that only the tokenizers library can split."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, counts = _coder(tokenizer, None), Counter()
+        splitter, counts = shipped_tokenizer(tokenizer), Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(coder.split(text.as_py() or ""))
-                if len(counts) >= REMEMBERED_WORDS:
+            for text in batch.column(0).to_pylist():
+                if text and splitter.is_plain(text):
+                    counts.update(splitter.parts(text))
+                if len(counts) >= REMEMBERED_PARTS:
                     yield as_batch(counts)
                     counts.clear()
         yield as_batch(counts)
 
     def as_batch(counts: Counter) -> pa.RecordBatch:
         columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "count"])
+        return pa.RecordBatch.from_arrays(columns, ["part", "count"])
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "part string, count long")
+    return partial.groupBy("part").agg(F.sum("count").alias("count"))
 
 
 def compile_frequent_words(docs: DataFrame, tokenizer_path: str, words: int = LEXICON_WORDS) -> str:
-    """Compile the most frequent words of ``docs``; returns the shipped name."""
+    """Compile the most frequent words of ``docs``, each with the space before
+    it and the marks after it; returns the shipped name.
+
+    At most ``words`` are taken: all that occur at least as often as the
+    smallest count for which that holds.
+    """
     spark = docs.sparkSession
-    counts = count_words(docs, ship_file(spark, tokenizer_path))
-    frequent = counts.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
-    rows = frequent.orderBy(F.desc("count"), "word").limit(words).collect()
-    coder = BytePairCoder(tokenizer_path)
+    counts = count_parts(docs, ship_file(spark, tokenizer_path))
+    counts = cut_lineage(counts.where((F.col("count") > 1) & (F.octet_length("part") <= MAX_LEXICON_WORD_BYTES)))
+    # Few counts are so high that fewer than ``words`` words share them all.
+    by_count = counts.groupBy("count").agg(F.count("*").alias("parts")).orderBy(F.desc("count")).limit(words).collect()
+    totals = accumulate(row.parts for row in by_count)
+    smallest = min((row["count"] for row, total in zip(by_count, totals) if total <= words), default=None)
+    frequent = counts.where(F.col("count") >= smallest).collect() if smallest else []
+    tokenizer = WordwiseTokenizer(tokenizer_path)
     folder = tempfile.mkdtemp(prefix="lexicon-")
     path = os.path.join(folder, f"{os.path.basename(folder)}.automaton")
-    compile_lexicon({row.word.encode(): coder.merge(row.word.encode()) for row in rows}, path)
+    compile_lexicon({row.part.encode(): list(memoryview(tokenizer.encode(row.part)).cast("I")) for row in frequent}, path)
     return ship_file(spark, path)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str) -> DataFrame:
     """``docs`` with a column ``token_ids`` for its column ``text``.
 
     Null and empty texts have no ids. A column already named ``token_ids`` is
@@ -202,11 +117,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str | None = Non
     tokenizer = ship_file(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(tokenizer, lexicon)
+        encoder = _encoder(tokenizer, lexicon)
         for texts in batches:
-            ids = [coder.encode(text.as_py() or "") for text in texts]
-            offsets = np.cumsum([0] + [len(part) for part in ids], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.empty(0, np.int32))
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            offsets = np.cumsum([0] + [len(part) // 4 for part in ids], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.col("text").cast("string")))
 
@@ -217,9 +132,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = ship_file(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(tokenizer, None)
+        decoder = _decoder(tokenizer)
         for rows in batches:
-            yield pa.array([coder.decode(row.as_py() or []) for row in rows], pa.string())
+            yield pa.array([decoder.decode(row.as_py() or []) for row in rows], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.col("token_ids")))
 

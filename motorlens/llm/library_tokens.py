@@ -8,71 +8,126 @@ Texts that could be split differently here go to the library whole.
 from __future__ import annotations
 
 import json
-import os
 import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import regex
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
-from motorlens.llm.byte_pair import REMEMBERED_WORDS, SETTLED, WORD
 from motorlens.llm.shipped_files import shipped_path
+from motorlens.llm.word_automaton import Lexicon
 
+# The split pattern of byte-level vocabularies.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Elsewhere, Unicode versions differ on what is a letter; texts with such
+# characters are split by the tokenizer's own code.
+SETTLED = re.compile("[\x00-՗ഀ-₀₠-Ꟁ가-힣]*")
 
-def split_pattern(pre_tokenizer: dict | None) -> regex.Pattern | None:
-    """The pattern whose matches are the words of a tokenizer, if it has one."""
+# Texts without a match hold spaces only in front of other characters.
+LOOSE_SPACE = re.compile(" (?!\\S)|\0")
+
+# Distinct parts a task remembers before it starts afresh.
+REMEMBERED_PARTS = 600_000
+MAX_REMEMBERED_CHARS = 64
+
+# The split pattern of lower-case vocabularies with word ends.
+UNSPACED_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible
+    Latin-1 characters for themselves, the others from U+0100 on."""
+    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + place): b for place, b in enumerate(others)}
+
+
+def split_pattern(pre_tokenizer: dict | None, lower: bool) -> regex.Pattern | None:
+    """The pattern whose matches are the words of a tokenizer, if it is one of
+    the two kinds handled here."""
     steps = (pre_tokenizer or {}).get("pretokenizers", [pre_tokenizer])
     first, others = steps[0] or {}, steps[1:]
     if any(step["type"] != "ByteLevel" or step["use_regex"] or step["add_prefix_space"] for step in others):
         return None
-    if first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"]:
+    if first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not lower:
         return WORD
-    if first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]:
-        return regex.compile(first["pattern"].get("Regex") or regex.escape(first["pattern"]["String"]))
+    if lower and first.get("type") == "Split" and first["pattern"] == {"Regex": UNSPACED_WORD}:
+        return regex.compile(UNSPACED_WORD)
     return None
 
 
+# A normalizer that Python's own string methods reproduce, given that no word
+# of its tokenizer holds white space. Texts with characters that Python lowers
+# or splits at differently are left to the library.
+LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+NOT_LOWERED_ALIKE = re.compile("[\x1c-\x1f\u03a3\u1c89]")
+
+
 class WordwiseTokenizer:
     """Encodes texts exactly as the tokenizer file's own tokenizer does,
     without special tokens at the ends, truncation or padding."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, path: str, lexicon: Lexicon | None = None):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.whole, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        for tokenizer in (self.whole, self.words):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        self.normalizer = self.whole.normalizer
-        if self.normalizer:
-            self.words.normalizer = normalizers.Sequence([])
-        self.pattern = split_pattern(spec["pre_tokenizer"])
+        self.lexicon = lexicon
+        self.whole = Tokenizer.from_file(path)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.model = self.whole.model
+        self.lower = spec["normalizer"] == LOWER_CASE
+        self.pattern = split_pattern(spec["pre_tokenizer"], self.lower) if self.lower or spec["normalizer"] is None else None
+        self.characters = {byte: char for char, byte in byte_characters().items()}
         added = [re.escape(token["content"]) for token in spec["added_tokens"]]
         self.added = re.compile("|".join(added)) if added else None
         self.known: dict[str, bytes] = {}
 
-    def _split(self, text: str) -> list[str] | None:
-        if self.pattern is None or not SETTLED.fullmatch(text) or (self.added and self.added.search(text)):
-            return None
-        return self.pattern.findall(self.normalizer.normalize_str(text) if self.normalizer else text)
+    def is_plain(self, text: str) -> bool:
+        """Whether a text can be split here just as the library splits it."""
+        return (
+            self.pattern is not None
+            and SETTLED.fullmatch(text) is not None
+            and not (self.added and self.added.search(text))
+            and not (self.lower and NOT_LOWERED_ALIKE.search(text))
+        )
+
+    def parts(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded one by one: cut at white space,
+        or before spaces where words include the space in front of them."""
+        if self.lower:
+            return unicodedata.normalize("NFC", text).lower().split()
+        return self.pattern.findall(text) if LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
+
+    def _ids_of_part(self, part: str) -> bytes:
+        ids = self.lexicon.get(part.encode()) if self.lexicon else None
+        if ids is None:
+            ids = []
+            for word in self.pattern.findall(part):
+                as_characters = word.encode().decode("latin-1").translate(self.characters)
+                ids += [token.id for token in self.model.tokenize(as_characters)]
+        packed = array("I", ids).tobytes()
+        if len(part) <= MAX_REMEMBERED_CHARS:
+            if len(self.known) >= REMEMBERED_PARTS:
+                self.known.clear()
+            self.known[part] = packed
+        return packed
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        words = self._split(text)
-        if words is None:
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        known = self.known
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, encoding in zip(new, self.words.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join([known[word] for word in words])
+        if not self.is_plain(text):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        known = self.known.get
+        return b"".join([known(part) or self._ids_of_part(part) for part in self.parts(text)])
 
 
 @lru_cache(maxsize=2)

@@ -3,9 +3,8 @@
 Ids are packed by Simple-8b: the top four bits of a 64-bit word select how many
 ids the other 60 bits hold and how wide each is. An id too wide for shared
 words escapes to a word of its own. A file row is a block of consecutive
-documents; it stores where each document starts among its words and where the
-block starts in the corpus, so blocks are read independently and unpacked as
-whole arrays. The container is Parquet, whose writer only publishes files of
+documents; it stores the length of each and its own offset among the ids of its
+part, so blocks are read independently and unpacked as whole arrays. The container is Parquet, whose writer only publishes files of
 finished tasks.
 """
 
@@ -35,49 +34,52 @@ BLOCK_IDS = 65_536
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
 
-BLOCKS = (
-    "part int, block int, start_in_part long, doc_ids array<long>, n_tokens array<long>, "
-    "first_words array<long>, words binary"
-)
+BLOCKS = "part int, block int, start_in_part long, doc_ids array<long>, n_tokens array<long>, words binary"
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
     """Pack 32-bit ids; the last word may have room for more."""
-    ids = ids.astype(np.uint64)
     total = len(ids)
-    places = np.arange(total)
-    selector = np.full(total, len(COUNTS) - 1)
+    ids = np.append(ids, np.zeros(COUNTS[0], np.uint32)).astype(np.uint64)
+    places = np.arange(total, dtype=np.int32)
+    selector = np.full(total, len(COUNTS) - 1, np.int8)
     for option in range(len(COUNTS) - 2, -1, -1):
-        too_wide = np.flatnonzero(ids >> np.uint64(BITS[option]))
-        room = np.append(too_wide, total + COUNTS[0])[np.searchsorted(too_wide, places)] - places
-        selector[room >= np.minimum(COUNTS[option], total - places)] = option
+        too_wide = ids[:total] >> np.uint64(BITS[option]) > 0
+        # Distance to the next id that is too wide for this option.
+        blocked = np.where(too_wide, places, total + COUNTS[0]).astype(np.int32)
+        room = np.minimum.accumulate(blocked[::-1])[::-1] - places
+        fits = room >= COUNTS[option]
+        if not fits.any():
+            break
+        selector[fits] = option
     following = (places + COUNTS[selector]).tolist()
     starts, place = [], 0
     while place < total:
         starts.append(place)
         place = following[place]
     starts = np.array(starts, np.int64)
+    selected = selector[starts]
     words = np.zeros(len(starts), np.uint64)
-    padded = np.append(ids, np.zeros(COUNTS[0], np.uint64))
-    for option in np.unique(selector[starts]):
-        chosen = np.flatnonzero(selector[starts] == option)
-        values = padded[starts[chosen][:, None] + np.arange(COUNTS[option])]
-        shifts = (np.arange(COUNTS[option]) * BITS[option]).astype(np.uint64)
-        words[chosen] = np.bitwise_or.reduce(values << shifts, axis=1) | np.uint64(int(option) << 60)
+    for option in np.unique(selected):
+        chosen = np.flatnonzero(selected == option)
+        word = np.full(len(chosen), int(option) << 60, np.uint64)
+        for place in range(COUNTS[option]):
+            word |= ids[starts[chosen] + place] << np.uint64(place * BITS[option])
+        words[chosen] = word
     return words
 
 
-def unpack(words: np.ndarray, first_words: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Ids of documents that start at ``first_words`` and have ``lengths`` ids."""
+def unpack(words: np.ndarray, total: int) -> np.ndarray:
+    """The ``total`` ids that were packed into ``words``."""
     selector = (words >> np.uint64(60)).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(COUNTS[selector])])
-    ids = np.zeros(ends[-1], np.uint32)
+    starts = np.cumsum(COUNTS[selector]) - COUNTS[selector]
+    ids = np.zeros(total + COUNTS[0], np.uint32)
     for option in np.unique(selector):
         chosen = np.flatnonzero(selector == option)
-        shifts = (np.arange(COUNTS[option]) * BITS[option]).astype(np.uint64)
         mask = np.uint64((1 << int(BITS[option])) - 1)
-        ids[ends[chosen][:, None] + np.arange(COUNTS[option])] = (words[chosen][:, None] >> shifts) & mask
-    return [ids[start : start + length] for start, length in zip(ends[first_words], lengths)]
+        for place in range(COUNTS[option]):
+            ids[starts[chosen] + place] = (words[chosen] >> np.uint64(place * BITS[option])) & mask
+    return ids[:total]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int | None = END_ID) -> None:
@@ -92,27 +94,25 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, written, pending = TaskContext.get().partitionId(), 0, 0, 0
-        doc_ids, lengths, packed = [], [], []
+        doc_ids, lengths, encoded = [], [], []
 
         def finished() -> pa.RecordBatch:
-            firsts = [0, *accumulate(map(len, packed))][:-1]
+            words = pack(np.frombuffer(b"".join(encoded), "<u4")).astype("<u8").tobytes()
             row = dict(
-                part=part, block=block, start_in_part=written, doc_ids=doc_ids, n_tokens=lengths,
-                first_words=firsts, words=np.concatenate(packed).astype("<u8").tobytes(),
+                part=part, block=block, start_in_part=written, doc_ids=doc_ids, n_tokens=lengths, words=words
             )
             return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
         for batch in batches:
             for doc_id, data in zip(batch.column(0).to_pylist(), encode_all(tokenizer, batch.column(1))):
-                ids = np.frombuffer(data + closing, "<u4")
                 doc_ids.append(doc_id)
-                lengths.append(len(ids))
-                pending += len(ids)
-                packed.append(pack(ids))
+                encoded.append(data + closing)
+                lengths.append(len(encoded[-1]) // 4)
+                pending += lengths[-1]
                 if pending >= BLOCK_IDS:
                     yield finished()
                     block, written, pending = block + 1, written + pending, 0
-                    doc_ids, lengths, packed = [], [], []
+                    doc_ids, lengths, encoded = [], [], []
         if lengths:
             yield finished()
 
@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
 BLOCK_SCHEMA = pa.schema(
     [("part", pa.int32()), ("block", pa.int32()), ("start_in_part", pa.int64())]
-    + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "n_tokens", "first_words")]
+    + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "n_tokens")]
     + [("words", pa.binary())]
 )
 
@@ -140,14 +140,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], "<u8")
-                ids = unpack(words, np.array(row["first_words"]), np.array(row["n_tokens"]))
-                start = before[row["part"]] + row["start_in_part"]
-                starts = [start, *accumulate(row["n_tokens"], initial=start)][1:-1]
+                ends = np.cumsum(row["n_tokens"], dtype=np.int64)
+                starts = ends - row["n_tokens"]
+                ids = unpack(np.frombuffer(row["words"], "<u8"), ends[-1]).astype("<u4").tobytes()
                 columns = [
                     pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(starts, pa.int64()),
-                    pa.array([part.astype("<u4").tobytes() for part in ids], pa.binary()),
+                    pa.array(starts + before[row["part"]] + row["start_in_part"]),
+                    pa.array([ids[4 * start : 4 * end] for start, end in zip(starts, ends)], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 

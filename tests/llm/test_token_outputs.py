@@ -16,6 +16,7 @@ from motorlens.llm import byte_pair, library_tokens, token_files, token_lengths
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], m.TOKENIZER_FILE) for m in (byte_pair, token_files)]
 TEXTS = [
     "The cat.", "", None, "ΣΑΣ İstanbul é \x1c x", "a <|endoftext|> b", "日本 語ՙ", "It's 2024, they'll\n\n go",
+    "two  and   three \n \n spaces \n", " a \0 b", "a\n b\n\n c", "THE CAT'S 12",
     "The cat.", "word " * 40_000,
 ]
 
@@ -37,13 +38,10 @@ def test_wordwise_ids_equal_library(path):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 70_000), st.integers(0, 2**32 - 1)), max_size=90), max_size=5))
-def test_packing_round_trip(documents):
-    packed = [token_files.pack(np.array(ids, np.uint32)) for ids in documents]
-    firsts = np.cumsum([0] + [len(words) for words in packed])[:-1].astype(int)
-    words = np.concatenate(packed) if packed else np.zeros(0, np.uint64)
-    ids = token_files.unpack(words, firsts, np.array([len(d) for d in documents], int))
-    assert [part.tolist() for part in ids] == documents
+@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 70_000), st.integers(0, 2**32 - 1)), max_size=300))
+def test_packing_round_trip(ids):
+    words = token_files.pack(np.array(ids, np.uint32))
+    assert token_files.unpack(words, len(ids)).tolist() == ids
 
 
 def test_files_keep_order_and_ids(spark, monkeypatch):
