@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from motorlens.session import cut_lineage
 from motorlens.sources.tables import read_table
 
-LINE_END = r"(?<=[.,;:!?\n])"
-TWO_LINES = r"(?s)[.,;:!?\n]."
+LINE_MARKS = ".,;:!?\n"
+LINE_END = f"(?<=[{LINE_MARKS}])"
+TWO_LINES = f"(?s)[{LINE_MARKS}]."
 # Shorter chunks are set phrases rather than repeated passages.
 MIN_CHUNK_CHARS = 40
 CHUNK_END = "\0<end of chunk>\0"
@@ -30,7 +31,13 @@ LAST_ID = (1 << 63) - 1
 def split_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with an array ``chunks`` whose parts join to ``text``; each has
     two lines or more unless the text has only one."""
-    lines = docs.withColumn("lines", F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), LINE_END))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    marked_ends = text
+    for mark in LINE_MARKS:
+        marked_ends = F.replace(marked_ends, F.lit(mark), F.lit(mark + "\0"))
+    # Plain replacement is quicker than a pattern, but needs texts without \0.
+    lines = F.when(F.contains(text, F.lit("\0")), F.split(text, LINE_END)).otherwise(F.split(marked_ends, "\0"))
+    lines = docs.withColumn("lines", lines)
     hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
     before = F.concat(F.array(F.lit(0).cast("long")), F.col("hashes"))
     rolling = hashed.withColumn(
@@ -68,8 +75,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     columns = [name for name in docs.columns if name != "removed_chars"]
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    # The outer form adds no filter on ``chunks``, which would cut texts twice.
     chunked = split_chunks(docs.select("doc_id", "text")).select(
-        owner.alias("owner"), F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode("chunks").alias("place", "chunk")
+        owner.alias("owner"), F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode_outer("chunks").alias("place", "chunk")
     )
     chunked = chunked.where((F.length("chunk") >= MIN_CHUNK_CHARS) & F.col("chunk").rlike(TWO_LINES))
     # Grouping by the chunk itself compares its bytes. Where different chunks
