@@ -40,14 +40,16 @@ def parse_measure(col: Column) -> Column:
     plain decimal number, optionally followed by one unit, inside white space.
     """
     units = "|".join(u.replace("/", r"\/") for u in MEASURE_UNITS)
-    bare = F.regexp_replace(col, r"\([^)]*\)|[$,]", "")
+    bare = F.regexp_replace(strip_ws(col), r"\([^)]*\)|[$,]", "")
     number = F.regexp_extract(bare, rf"(?i)^\s*([0-9]+(?:\.[0-9]+)?)\s*(?:{units})?\s*$", 1)
     return F.nullif(number, F.lit("")).cast("double")
 
 
 def parse_measure_int(col: Column) -> Column:
-    """As :func:`parse_measure`, as an int (fractions truncated)."""
-    return parse_measure(col).cast("int")
+    """As :func:`parse_measure`, as an int (fractions truncated); null outside
+    the range of an int."""
+    number = parse_measure(col)
+    return F.when((number > -(2.0**31) - 1) & (number < 2.0**31), number.cast("long").cast("int"))
 
 
 def parse_money(col: Column) -> Column:

@@ -21,7 +21,6 @@ from motorlens.policy import RECOMMEND
 from motorlens.session import cut_lineage
 
 FEATURES = RECOMMEND.features
-MAX_TOP_K = RECOMMEND.max_top_k
 
 MARKET_COLUMNS = (
     "url",
@@ -131,11 +130,9 @@ def _range_condition() -> Column:
     return _passes("c_min") & _passes("c_budget") & _passes("c_price")
 
 
-# Join key standing for a listing without a vehicle type.
+# Join keys standing for a listing without a vehicle type, and for any type.
 NO_TYPE = "\u0000"
-# Beyond this many distinct vehicle types, requests without a type constraint
-# are joined with a nested loop instead of being replicated per type.
-MAX_TYPES_TO_REPLICATE = 1000
+ANY_TYPE = "\u0001"
 
 
 def _join_market(
@@ -147,24 +144,16 @@ def _join_market(
     """Pairs of market rows and ``side`` rows meeting the type constraint and
     ``condition``, as one broadcast hash join on the vehicle type.
 
-    Rows without a type constraint are replicated once per vehicle type on
-    the market (a short list, size-checked), so every pair is found by a hash
-    probe and the join stays in generated code. With more types than the
-    bound they fall back to a broadcast nested-loop join.
+    Every listing is probed under its own type and under the key that rows
+    without a type constraint share, so every pair is found by a hash probe and
+    the join stays in generated code.
     """
     extra = condition if condition is not None else F.lit(True)
-    market_keyed = market_side.withColumn("m_key", F.coalesce(F.col("m_type"), F.lit(NO_TYPE)))
-    typed = side.filter(F.col("c_type").isNotNull()).withColumn("c_key", F.col("c_type"))
-    untyped = side.filter(F.col("c_type").isNull())
-    keys = [r["m_key"] for r in market_keyed.select("m_key").distinct().limit(MAX_TYPES_TO_REPLICATE + 1).collect()]
-    if len(keys) <= MAX_TYPES_TO_REPLICATE:
-        replicated = untyped.withColumn("c_key", F.explode(F.array(*[F.lit(k) for k in keys])))
-        both = typed.unionByName(replicated)
-        pairs = bounded_broadcast_join(market_keyed, both, (F.col("m_key") == F.col("c_key")) & extra, max_rows=max_rows)
-        return pairs.drop("m_key", "c_key")
-    by_type = bounded_broadcast_join(market_keyed, typed, (F.col("m_key") == F.col("c_key")) & extra, max_rows=max_rows)
-    anything = bounded_broadcast_join(market_keyed, untyped, extra, max_rows=max_rows)
-    return by_type.drop("c_key").unionByName(anything).drop("m_key")
+    own_type = F.coalesce(F.col("m_type"), F.lit(NO_TYPE))
+    market_keyed = market_side.withColumn("m_key", F.explode(F.array(own_type, F.lit(ANY_TYPE))))
+    keyed = side.withColumn("c_key", F.coalesce(F.col("c_type"), F.lit(ANY_TYPE)))
+    pairs = bounded_broadcast_join(market_keyed, keyed, (F.col("m_key") == F.col("c_key")) & extra, max_rows=max_rows)
+    return pairs.drop("m_key", "c_key")
 
 
 def match_constraints(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -324,7 +313,7 @@ def _owner_side(constraints: DataFrame, stats: DataFrame) -> DataFrame:
         "request_id",
         *CONSTRAINT_COLUMNS,
         *[F.col(f).alias(f"o_{f}") for f in FEATURES],
-        F.least(F.greatest(F.col("top_k"), F.lit(1)), F.lit(MAX_TOP_K)).alias("o_top_k"),
+        F.greatest(F.col("top_k"), F.lit(1)).alias("o_top_k"),
         F.col("scrap_value").alias("o_scrap_value"),
         F.col("n_candidates").alias("o_candidates"),
         *_range_columns(),
@@ -339,19 +328,20 @@ def ranked_candidates(
 ) -> DataFrame:
     """Each request's top-k candidates by similarity (ties by url), ranked from 1.
 
-    The literal bound of 20 lets Spark keep at most 20 rows per request in
-    every partition before the shuffle, so a request matching a third of the
-    market moves only its best rows.
+    The largest k asked for is a literal bound, which lets Spark keep only that
+    many rows per request in every partition before the shuffle, so a request
+    matching a third of the market moves only its best rows.
     """
     if stats is None:
         stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
     # One small row per request, scanned by the join and its size check:
     # materialised once so the statistics are not recomputed for each.
     owners = cut_lineage(_owner_side(constraints, stats).drop(*[f"hi_{f}" for f in FEATURES]))
+    largest_k = owners.agg(F.max("o_top_k")).first()[0] or 1
     pairs = _join_market(_market_side(market), owners, _range_condition(), max_rows)
     scored = pairs.withColumn("similarity_score", similarity_score())
     w = Window.partitionBy("request_id").orderBy(F.col("similarity_score").desc(), F.col("url").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= MAX_TOP_K)
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= largest_k)
     return ranked.filter(F.col("rank") <= F.col("o_top_k"))
 
 
@@ -432,8 +422,8 @@ def explore_unmatched(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     stats: DataFrame | None = None,
 ) -> DataFrame:
-    """Explore requests whose category is empty, with the sorted list of
-    vehicle types the market does offer."""
+    """Explore requests whose category is empty or not given, with the sorted
+    list of vehicle types the market does offer."""
     constraints = explore_constraints(requests)
     if stats is None:
         stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
@@ -442,7 +432,10 @@ def explore_unmatched(
     offered = market.agg(
         F.array_sort(F.collect_set("type_of_vehicle")).alias("available_types"), F.lit(1).alias("_one")
     )
-    keyed = empty.select("request_id", "target_type", F.lit(1).alias("_one"))
+    wanted = F.coalesce(strip_ws(F.col("target_type")), F.lit(""))
+    no_target = requests.filter((F.col("mode") == F.lit("explore")) & (wanted == F.lit("")))
+    unmatched = empty.select("request_id", "target_type").unionAll(no_target.select("request_id", "target_type"))
+    keyed = unmatched.withColumn("_one", F.lit(1))
     return keyed.join(F.broadcast(offered), "_one").drop("_one")
 
 

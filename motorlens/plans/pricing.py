@@ -287,20 +287,29 @@ def run_feature_importance(spark: SparkSession, base_dir: str, out_dir: str | No
     return rows
 
 
-def save_models(training: Training, path: str) -> None:
-    """Overwrite the saved feature transformation and the three models."""
+def save_models(training: Training, path: str, chosen: str) -> None:
+    """Overwrite the saved feature transformation, the three models and the
+    name of the chosen one, so that a later run can score from the folder."""
     training.features.save(f"{path}/features")
     for name, model in training.fitted.items():
         model.write().overwrite().save(f"{path}/{name}")
+    # Written last: its presence says that the folder is complete.
+    names = training.rows.sparkSession.createDataFrame([(chosen,)], "name string")
+    names.write.mode("overwrite").parquet(f"{path}/chosen")
 
 
-def load_scorer(spark: SparkSession, path: str, name: str) -> tuple[FeatureModel, object]:
-    """A saved feature transformation and one saved model."""
+def load_scorer(spark: SparkSession, path: str, name: str | None = None) -> tuple[FeatureModel, object]:
+    """A saved feature transformation and one saved model, by default the
+    chosen one."""
+    name = name or spark.read.schema("name string").parquet(f"{path}/chosen").first().name
     return FeatureModel.load(spark, f"{path}/features"), pricing.MODEL_CLASSES[name].load(f"{path}/{name}")
 
 
-def score_with_saved(spark: SparkSession, path: str, name: str, rows: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Score rows with a saved feature transformation and model."""
+def score_with_saved(
+    spark: SparkSession, path: str, name: str | None, rows: DataFrame, auctions: DataFrame
+) -> DataFrame:
+    """Score rows with the saved feature transformation and the named model,
+    or the chosen one if ``name`` is None."""
     features, model = load_scorer(spark, path, name)
     return model.transform(features.prepare(rows, auctions))
 
@@ -327,7 +336,7 @@ def run_score_and_publish_catalog(spark: SparkSession, base_dir: str, out_dir: s
     logs counts per deal flag."""
     out_dir = out_dir or job_dir(spark, "catalog")
     v = value_with_models(spark, base_dir)
-    save_models(v.training, f"{out_dir}/models")
+    save_models(v.training, f"{out_dir}/models", v.chosen)
     write_json(v.board, f"{out_dir}/model_comparison")
     names = pricing.feature_names(v.training.features)
     importance = pricing.importance_rows(spark, v.training.fitted, names)
@@ -345,11 +354,10 @@ def run_persist_and_score(spark: SparkSession, base_dir: str, out_dir: str | Non
     storage and score the model rows with the reloaded objects."""
     out_dir = out_dir or job_dir(spark, "price_models")
     v = value_with_models(spark, base_dir)
-    save_models(v.training, out_dir)
-    save_models(v.training, out_dir)
+    save_models(v.training, out_dir, v.chosen)
     v.training.release()
     rows = split_rows(spark, base_dir)
-    scored = score_with_saved(spark, out_dir, v.chosen, rows, typed_auctions(spark, base_dir))
+    scored = score_with_saved(spark, out_dir, None, rows, typed_auctions(spark, base_dir))
     return scored.select("url", "predicted_price")
 
 

@@ -784,7 +784,7 @@ EXPLORE_UNMATCHED = f"""WITH {VALUED_CTE},
 req AS (
   SELECT request_id, target_type, lower({_trim('target_type')}) AS c_type,
     CASE WHEN max_budget <> 0 THEN max_budget END AS c_price
-  FROM owner_requests WHERE mode = 'explore' AND {_trim('target_type')} <> ''
+  FROM owner_requests WHERE mode = 'explore'
 ),
 counts AS (
   SELECT r.request_id, r.target_type, count(m.url) AS n

@@ -75,13 +75,15 @@ SCORED_COLUMNS = ("url", "price", "monthly_installment", "predicted_price", "pri
 
 def run_score_new_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the price model once, then score arriving records with
-    the saved transformation and model (never refitted) into the catalog."""
+    the saved transformation and model into the catalog. A restart with the
+    same ``out_dir`` scores with the saved model and fits nothing."""
     out_dir = out_dir or job_dir(spark, "score_new_listings")
     models = f"{out_dir}/models"
-    v = pricing_plan.value_with_models(spark, base_dir)
-    pricing_plan.save_models(v.training, models)
-    v.training.release()
-    features, model = pricing_plan.load_scorer(spark, models, v.chosen)
+    if incremental.read_batches(spark, f"{models}/chosen") is None:
+        v = pricing_plan.value_with_models(spark, base_dir)
+        pricing_plan.save_models(v.training, models, v.chosen)
+        v.training.release()
+    features, model = pricing_plan.load_scorer(spark, models)
     auctions = typed_auctions(spark, base_dir)
 
     def score(rows: DataFrame) -> DataFrame:

@@ -75,7 +75,6 @@ class RecommendPolicy:
 
     features: tuple[str, ...] = ("engine_cap", "power", "curb_weight", "mileage", "car_age_years")
     default_min_coe_months: int = 60
-    max_top_k: int = 20
 
 
 REBATES = RebatePolicy()

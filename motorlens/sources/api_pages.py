@@ -53,10 +53,12 @@ def walked_pages(pages: DataFrame) -> DataFrame:
             "_total"
         ),
         F.min(F.when(ok, F.lit(1)).otherwise(F.lit(0))).over(upto).alias("_all_ok"),
+        F.coalesce(F.min(F.when(ok, F.lit(1)).otherwise(F.lit(0))).over(before), F.lit(1)).alias("_ok_before"),
         F.coalesce(F.sum(F.greatest(n, F.lit(0))).over(before), F.lit(0)).alias("_gathered_before"),
     )
-    keep = (F.col("_all_ok") == 1) & ((F.col("_total").isNull()) | (F.col("_gathered_before") < F.col("_total")))
-    return marked.withColumn("kept", keep)
+    asked_for = F.col("_total").isNull() | (F.col("_gathered_before") < F.col("_total"))
+    reached = (F.col("_ok_before") == 1) & asked_for
+    return marked.withColumns({"reached": reached, "kept": (F.col("_all_ok") == 1) & asked_for})
 
 
 def flatten_api_pages(pages: DataFrame) -> DataFrame:
@@ -76,8 +78,9 @@ def flatten_api_pages(pages: DataFrame) -> DataFrame:
 
 
 def download_stop(pages: DataFrame) -> DataFrame:
-    """The page the walk stopped at, if it failed: its offset and error."""
+    """The page that ended the walk by failing: its offset and error. Pages
+    after the last one asked for are never reached."""
     walked = walked_pages(pages)
-    return walked.filter(~F.col("kept") & ~F.coalesce(F.col("b.success"), F.lit(False))).select(
+    return walked.filter(F.col("reached") & ~F.col("kept") & ~F.coalesce(F.col("b.success"), F.lit(False))).select(
         "fetch_id", "request_offset", F.col("b.error").alias("error")
     )

@@ -17,14 +17,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV export. Array columns are written as JSON text."""
+    """Overwrite a headed CSV export. Array columns are written as JSON text;
+    white space around text is kept."""
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.to_json(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    writer = df.select(*cols).write.mode("overwrite").option("header", True)
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def _finite(col: Column, dtype: T.DataType) -> Column:

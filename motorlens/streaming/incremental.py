@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from motorlens.operators import clean, extract, ingest, pricing, recommend
 from motorlens.policy import DEFAULT_AS_OF, ProgressPolicy
 from motorlens.schemas import TABLE_SCHEMAS
-from motorlens.sources.tables import read_table
+from motorlens.sources.tables import read_table, table_path
 
 BATCH = "batch_id"
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Files of table ``name`` arriving in ``base_dir``, as a stream."""
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(base_dir)
-    )
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Files of table ``name`` in ``base_dir`` as a stream, be the table one
+    file or a folder to which files are added."""
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -221,9 +222,6 @@ def stream_resume_collection(spark: SparkSession, base_dir: str, out_dir: str, r
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = extract.pages_to_records(batch).filter("is_complete")
         fresh = records.join(stored, "url", "left_anti")
-        earlier = read_batches(spark, table)
-        if earlier is not None:
-            fresh = fresh.join(earlier.filter(F.col(BATCH) != batch_id).select("url"), "url", "left_anti")
         first = clean.first_per_key(fresh, "url", ("fetched_at", "page_id"))
         write_batch(first.withColumn("snapshot_date", F.lit(run_date)), table, batch_id, ("snapshot_date",))
 
@@ -233,7 +231,8 @@ def stream_resume_collection(spark: SparkSession, base_dir: str, out_dir: str, r
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in RESUMED_COLUMNS)).withColumn(
             "page_id", F.col("page_id").cast("long")
         )
-    return out.select(*RESUMED_COLUMNS)
+    # A page fetched earlier may arrive in a later batch.
+    return clean.first_per_key(out, "url", ("fetched_at", "page_id")).select(*RESUMED_COLUMNS)
 
 
 # Scoring new listings -----------------------------------------------------------

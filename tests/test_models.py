@@ -58,10 +58,10 @@ def test_flags_follow_rule(valuation):
 
 def test_reloaded_model_predicts_the_same(spark, data_root, valuation):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    pricing_plan.save_models(valuation.training, path)
-    pricing_plan.save_models(valuation.training, path)
+    pricing_plan.save_models(valuation.training, path, valuation.chosen)
+    pricing_plan.save_models(valuation.training, path, valuation.chosen)
     scored = pricing_plan.score_with_saved(
-        spark, path, valuation.chosen, valuation.training.rows, valuation.training.auctions
+        spark, path, None, valuation.training.rows, valuation.training.auctions
     ).select("url", F.col("predicted_price").alias("again"))
     joined = valuation.flagged.join(scored, "url")
     assert joined.count() == valuation.flagged.count()
@@ -113,7 +113,7 @@ def test_streamed_scores_equal_batch_scores(spark, data_root):
     assert streamed.count() == streamed.select("url").distinct().count()
     # The saved model scores the same model rows in one batch.
     rows = pricing.model_rows(recommend.market_rows(market_plan.listings(spark, base)))
-    chosen = [p.name for p in os.scandir(f"{out}/models") if p.name != "features"]
+    chosen = [p.name for p in os.scandir(f"{out}/models") if p.name not in ("features", "chosen")]
     assert len(chosen) == 3
     batch = None
     for name in chosen:

@@ -74,7 +74,7 @@ def test_explore_and_unmatched(spark):
     rows = recommend.explore_category(market(spark), reqs).collect()
     assert [(r.request_id, r.url, r.total_in_category) for r in rows] == [(1, "a", 1)]
     unmatched = recommend.explore_unmatched(market(spark), reqs).collect()
-    assert [(r.request_id, r.available_types) for r in unmatched] == [(2, ["SUV", "Van"])]
+    assert [(r.request_id, r.available_types) for r in sorted(unmatched)] == [(2, ["SUV", "Van"]), (3, ["SUV", "Van"])]
 
 
 def test_single_request_filters_and_lookup(spark):
