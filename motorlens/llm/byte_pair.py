@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -40,16 +40,14 @@ class Decoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         as_byte = byte_characters()
-        self.texts = {
-            number: bytes(as_byte[char] for char in token) if set(token) <= as_byte.keys() else token.encode()
-            for token, number in spec["model"]["vocab"].items()
-        }
+        self.texts = defaultdict(bytes)
+        for token, number in spec["model"]["vocab"].items():
+            self.texts[number] = bytes(as_byte[char] for char in token) if set(token) <= as_byte.keys() else token.encode()
         self.texts.update({token["id"]: token["content"].encode() for token in spec["added_tokens"]})
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; unknown ids are skipped, broken UTF-8 is replaced."""
-        texts = self.texts
-        return b"".join([texts.get(number, b"") for number in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -62,8 +60,8 @@ def _encoder(tokenizer: str, lexicon: str) -> WordwiseTokenizer:
     return WordwiseTokenizer(shipped_path(tokenizer), Lexicon(shipped_path(lexicon)))
 
 
-def count_parts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``part`` and ``count`` over the whole texts of ``docs``, except those
+def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``word`` and ``count`` over the whole texts of ``docs``, except those
     that only the tokenizers library can split."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,37 +71,41 @@ def count_parts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 if text and splitter.is_plain(text):
                     counts.update(splitter.parts(text))
                 if len(counts) >= REMEMBERED_PARTS:
-                    yield as_batch(counts)
+                    yield as_batch(splitter, counts)
                     counts.clear()
-        yield as_batch(counts)
+        yield as_batch(splitter, counts)
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["part", "count"])
+    def as_batch(splitter: WordwiseTokenizer, parts: Counter) -> pa.RecordBatch:
+        words: defaultdict[str, int] = defaultdict(int)
+        for part, times in parts.items():
+            for word in splitter.words(part):
+                words[word] += times
+        columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "count"])
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "part string, count long")
-    return partial.groupBy("part").agg(F.sum("count").alias("count"))
+    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, count long")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def compile_frequent_words(docs: DataFrame, tokenizer_path: str, words: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of ``docs``, each with the space before
-    it and the marks after it; returns the shipped name.
+    it; returns the shipped name.
 
     At most ``words`` are taken: all that occur at least as often as the
     smallest count for which that holds.
     """
     spark = docs.sparkSession
-    counts = count_parts(docs, ship_file(spark, tokenizer_path))
-    counts = cut_lineage(counts.where((F.col("count") > 1) & (F.octet_length("part") <= MAX_LEXICON_WORD_BYTES)))
+    counts = count_words(docs, ship_file(spark, tokenizer_path))
+    counts = cut_lineage(counts.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)))
     # Few counts are so high that fewer than ``words`` words share them all.
-    by_count = counts.groupBy("count").agg(F.count("*").alias("parts")).orderBy(F.desc("count")).limit(words).collect()
-    totals = accumulate(row.parts for row in by_count)
+    by_count = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(words).collect()
+    totals = accumulate(row.words for row in by_count)
     smallest = min((row["count"] for row, total in zip(by_count, totals) if total <= words), default=None)
     frequent = counts.where(F.col("count") >= smallest).collect() if smallest else []
     tokenizer = WordwiseTokenizer(tokenizer_path)
     folder = tempfile.mkdtemp(prefix="lexicon-")
     path = os.path.join(folder, f"{os.path.basename(folder)}.automaton")
-    compile_lexicon({row.part.encode(): list(memoryview(tokenizer.encode(row.part)).cast("I")) for row in frequent}, path)
+    compile_lexicon({row.word.encode(): list(memoryview(tokenizer.encode(row.word)).cast("I")) for row in frequent}, path)
     return ship_file(spark, path)
 
 
@@ -134,7 +136,10 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(tokenizer)
         for rows in batches:
-            yield pa.array([decoder.decode(row.as_py() or []) for row in rows], pa.string())
+            # Whole arrays turn into numbers far quicker than one row at a time.
+            ids, lengths = rows.flatten().to_numpy().tolist(), rows.value_lengths().fill_null(0).to_pylist()
+            ends = accumulate(lengths)
+            yield pa.array([decoder.decode(ids[end - length : end]) for end, length in zip(ends, lengths)], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.col("token_ids")))
 

@@ -13,6 +13,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import regex
 from tokenizers import Tokenizer
@@ -108,19 +109,34 @@ class WordwiseTokenizer:
             return unicodedata.normalize("NFC", text).lower().split()
         return self.pattern.findall(text) if LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
 
-    def _ids_of_part(self, part: str) -> bytes:
-        ids = self.lexicon.get(part.encode()) if self.lexicon else None
+    def words(self, part: str) -> list[str]:
+        """Words of a part. Most parts are letters, perhaps with marks behind
+        them, and need no pattern."""
+        letters = part.rstrip(punctuation)
+        if letters.removeprefix(" ").isalpha():
+            return [letters, part[len(letters) :]] if len(letters) < len(part) else [part]
+        return self.pattern.findall(part)
+
+    def _ids_of_word(self, word: str) -> bytes:
+        ids = self.lexicon.get(word.encode()) if self.lexicon else None
         if ids is None:
-            ids = []
-            for word in self.pattern.findall(part):
-                as_characters = word.encode().decode("latin-1").translate(self.characters)
-                ids += [token.id for token in self.model.tokenize(as_characters)]
-        packed = array("I", ids).tobytes()
+            as_characters = word.encode().decode("latin-1").translate(self.characters)
+            ids = [token.id for token in self.model.tokenize(as_characters)]
+        return self._remember(word, array("I", ids).tobytes())
+
+    def _ids_of_part(self, part: str) -> bytes:
+        words = self.words(part)
+        if words == [part]:
+            return self._ids_of_word(part)
+        known = self.known.get
+        return self._remember(part, b"".join([known(word) or self._ids_of_word(word) for word in words]))
+
+    def _remember(self, part: str, ids: bytes) -> bytes:
         if len(part) <= MAX_REMEMBERED_CHARS:
             if len(self.known) >= REMEMBERED_PARTS:
                 self.known.clear()
-            self.known[part] = packed
-        return packed
+            self.known[part] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
