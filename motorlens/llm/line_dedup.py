@@ -12,10 +12,10 @@ after a punctuation mark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.session import cut_lineage
+from motorlens.session import cut_lineage, job_dir
 from motorlens.sources.tables import read_table
 
 LINE_MARKS = ".,;:!?\n"
@@ -32,36 +32,17 @@ def split_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with an array ``chunks`` whose parts join to ``text``; each has
     two lines or more unless the text has only one."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    marked_ends = text
-    for mark in LINE_MARKS:
-        marked_ends = F.replace(marked_ends, F.lit(mark), F.lit(mark + "\0"))
-    # Plain replacement is quicker than a pattern, but needs texts without \0.
-    lines = F.when(F.contains(text, F.lit("\0")), F.split(text, LINE_END)).otherwise(F.split(marked_ends, "\0"))
-    lines = docs.withColumn("lines", lines)
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.col("hashes"))
-    rolling = hashed.withColumn(
-        "rolling",
-        F.transform(F.arrays_zip(F.col("hashes").alias("own"), before.alias("before")), lambda h: F.xxhash64(h["own"], h["before"])),
-    )
-    # No chunk ends after the first line or before the last one.
-    count, smallest, largest = F.size("lines"), F.lit(-(1 << 63)), F.lit((1 << 63) - 1)
-    ends = F.concat(F.array(smallest), F.slice("rolling", F.lit(2), F.greatest(count - 2, F.lit(0))), F.array(smallest))
-    ended = rolling.withColumn("ends", ends)
-    zipped = F.arrays_zip(
-        F.col("lines").alias("line"),
-        F.col("ends").alias("own"),
-        F.concat(F.array(largest), F.col("ends")).alias("before"),
-        F.slice("ends", F.lit(2), F.greatest(count, F.lit(1))).alias("after"),
-    )
-    marked = F.transform(
-        zipped,
-        lambda line: F.when(
-            (line["own"] < line["before"]) & (line["own"] < line["after"]) & (line["own"] != smallest),
-            F.concat(line["line"], F.lit(CHUNK_END)),
-        ).otherwise(line["line"]),
-    )
-    return ended.withColumn("chunks", F.split(F.array_join(marked, ""), CHUNK_END)).drop("lines", "hashes", "rolling", "ends")
+    hashed = docs.withColumn("lines", F.split(text, LINE_END)).withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    rolled = hashed.withColumn("rolling", F.transform("hashes", lambda own, i: F.xxhash64(own, F.get("hashes", i - 1))))
+
+    def ends_chunk(i: Column) -> Column:
+        """Whether a chunk ends after line ``i``; never after the first line or
+        before the last one."""
+        own = F.get("rolling", i)
+        return (own < F.get("rolling", i - 1)) & (own < F.get("rolling", i + 1)) & (i < F.size("lines") - 2)
+
+    marked = F.transform("lines", lambda line, i: F.when(ends_chunk(i), F.concat(line, F.lit(CHUNK_END))).otherwise(line))
+    return rolled.withColumn("chunks", F.split(F.array_join(marked, ""), CHUNK_END)).drop("lines", "hashes", "rolling")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -75,10 +56,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     columns = [name for name in docs.columns if name != "removed_chars"]
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    # The outer form adds no filter on ``chunks``, which would cut texts twice.
-    chunked = split_chunks(docs.select("doc_id", "text")).select(
-        owner.alias("owner"), F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode_outer("chunks").alias("place", "chunk")
-    )
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    # Two passes read the chunks, so they are stored rather than cut twice.
+    path = f"{job_dir(docs.sparkSession, 'line_dedup')}/chunks"
+    split_chunks(docs.select("doc_id", "text")).select(owner.alias("owner"), row_key, "chunks").write.parquet(path)
+    chunked = docs.sparkSession.read.parquet(path).select("owner", "row_key", F.posexplode("chunks").alias("place", "chunk"))
     chunked = chunked.where((F.length("chunk") >= MIN_CHUNK_CHARS) & F.col("chunk").rlike(TWO_LINES))
     # Grouping by the chunk itself compares its bytes. Where different chunks
     # share a hash, none of them is removed.
