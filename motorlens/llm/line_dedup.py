@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.session import cut_lineage, job_dir
+from motorlens.session import job_dir
 from motorlens.sources.tables import read_table
 
 LINE_MARKS = ".,;:!?\n"
@@ -54,41 +54,40 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     ``doc_id`` count as one document and rows without one as the last. Repeats
     inside one document stay.
     """
-    columns = [name for name in docs.columns if name != "removed_chars"]
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "line_dedup")
+    others = [name for name in docs.columns if name not in ("text", "removed_chars")]
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("owner")
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
-    # Two passes read the chunks, so they are stored rather than cut twice.
-    path = f"{job_dir(docs.sparkSession, 'line_dedup')}/chunks"
-    split_chunks(docs.select("doc_id", "text")).select(owner.alias("owner"), row_key, "chunks").write.parquet(path)
-    chunked = docs.sparkSession.read.parquet(path).select("owner", "row_key", F.posexplode("chunks").alias("place", "chunk"))
-    chunked = chunked.where((F.length("chunk") >= MIN_CHUNK_CHARS) & F.col("chunk").rlike(TWO_LINES))
-    # Grouping by the chunk itself compares its bytes. Where different chunks
-    # share a hash, none of them is removed.
-    repeated = (
-        chunked.groupBy("chunk")
-        .agg(F.min("owner").alias("keeper"), F.max("owner").alias("last"))
-        .groupBy(F.xxhash64("chunk").alias("hash"))
-        .agg(F.min("keeper").alias("keeper"), F.max("last").alias("last"), F.count("*").alias("texts"))
-        .where("texts = 1 AND keeper < last")
-        .select("hash", "keeper")
-    )
-    repeated = cut_lineage(repeated)
-    removed = (
-        chunked.select("owner", "row_key", "place", F.xxhash64("chunk").alias("hash"))
-        .join(repeated, "hash")
-        .where("owner <> keeper")
-        .groupBy("row_key")
-        .agg(F.collect_set("place").alias("removed"))
-    )
-    removed = cut_lineage(removed)
-    whole = docs.select(*columns).withColumn("row_key", F.xxhash64("doc_id", "text")).join(removed, "row_key", "left")
-    # Texts that lose nothing are not cut again.
-    cut = split_chunks(whole.withColumnsRenamed({"text": "whole_text"}).withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole_text"))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
-    text = F.array_join(F.transform(kept, lambda place: F.get("chunks", place)), "")
-    shortened = cut.withColumn("text", F.when(F.col("removed").isNull(), F.col("whole_text")).otherwise(text))
-    removed_chars = F.coalesce(F.length("whole_text") - F.length("text"), F.lit(0))
-    return shortened.select(*columns, removed_chars.cast("long").alias("removed_chars"))
+
+    # The outer form adds no filter on ``chunks``, which would cut texts twice.
+    places = split_chunks(docs.select(owner, row_key, "text")).select("owner", "row_key", F.posexplode_outer("chunks").alias("place", "chunk"))
+    places = places.where((F.length("chunk") >= MIN_CHUNK_CHARS) & F.col("chunk").rlike(TWO_LINES))
+    places.select("owner", "row_key", "place", F.xxhash64("chunk").alias("hash")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    shared = places.groupBy("hash").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last")).where("keeper < last")
+    found = F.struct("place", "hash", (F.col("owner") != F.col("keeper")).alias("again"))
+    found = places.join(shared, "hash").groupBy("row_key").agg(F.collect_set(found).alias("found"))
+
+    # Only texts with shared hashes are cut again; their chunks stand for them.
+    rows = docs.select(F.struct(*others).alias("document"), F.col("text").cast("string").alias("whole"), row_key)
+    rows = rows.join(found, "row_key", "left").withColumn("text", F.when(F.col("found").isNotNull(), F.col("whole")))
+    chunks = F.when(F.col("found").isNotNull(), F.col("chunks")).alias("chunks")
+    untouched = F.when(F.col("found").isNull(), F.col("whole")).alias("whole")
+    split_chunks(rows).select("document", untouched, chunks, "found").write.option("compression", "zstd").parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+
+    # Chunks with one hash are compared byte by byte. Where they differ, none
+    # is removed; 64-bit hashes make that a handful even among 10^10 chunks.
+    compared = rows.select("chunks", F.explode("found").alias("found")).select("found.hash", F.get("chunks", F.col("found.place")).alias("chunk"))
+    differing = compared.distinct().groupBy("hash").count().where("count > 1").select("hash").collect()
+    differing = F.array(*[F.lit(row.hash) for row in differing]).cast("array<long>")
+    removed = F.filter("found", lambda chunk: chunk["again"] & ~F.array_contains(differing, chunk["hash"]))["place"]
+    kept = F.filter("chunks", lambda _, place: ~F.array_contains(removed, place))
+    removed_chars = F.aggregate(removed, F.lit(0).cast("long"), lambda total, place: total + F.length(F.get("chunks", place)))
+    text = F.when(F.col("found").isNull(), F.col("whole")).otherwise(F.array_join(kept, ""))
+    by_name = {"text": text.alias("text")} | {name: F.col("document")[name].alias(name) for name in others}
+    columns = [by_name[name] for name in docs.columns if name in by_name]
+    return rows.select(*columns, F.coalesce(removed_chars, F.lit(0)).cast("long").alias("removed_chars"))
 
 
 def repeated_passages_report(spark: SparkSession, base_dir: str) -> DataFrame:

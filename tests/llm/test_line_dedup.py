@@ -45,3 +45,11 @@ def test_odd_rows(spark):
         else:
             assert (row.doc_id, row.text) in rows
     assert line_dedup.remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_other_columns_keep_clashing_names(spark):
+    passage = sentences(3, 12)
+    docs = spark.createDataFrame([(i, passage, "a", 5, "b") for i in (1, 2)], "doc_id long, text string, chunks string, row_key int, lines string")
+    first, second = line_dedup.remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert first[:5] == (1, passage, "a", 5, "b") and first.removed_chars == 0
+    assert (second.chunks, second.row_key, second.lines) == ("a", 5, "b") and second.removed_chars > len(passage) / 2
