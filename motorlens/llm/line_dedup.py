@@ -85,9 +85,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     kept = F.filter("chunks", lambda _, place: ~F.array_contains(removed, place))
     removed_chars = F.aggregate(removed, F.lit(0).cast("long"), lambda total, place: total + F.length(F.get("chunks", place)))
     text = F.when(F.col("found").isNull(), F.col("whole")).otherwise(F.array_join(kept, ""))
-    by_name = {"text": text.alias("text")} | {name: F.col("document")[name].alias(name) for name in others}
-    columns = [by_name[name] for name in docs.columns if name in by_name]
-    return rows.select(*columns, F.coalesce(removed_chars, F.lit(0)).cast("long").alias("removed_chars"))
+    removed_chars = F.coalesce(removed_chars, F.lit(0)).cast("long")
+    shortened = rows.select("document", text.alias("text"), removed_chars.alias("removed_chars"))
+    by_name = {"text": F.col("text")} | {name: F.col("document")[name].alias(name) for name in others}
+    return shortened.select(*[by_name[name] for name in docs.columns if name in by_name], "removed_chars")
 
 
 def repeated_passages_report(spark: SparkSession, base_dir: str) -> DataFrame:
