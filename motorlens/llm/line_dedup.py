@@ -1,13 +1,11 @@
-"""Removal of passages that other documents repeat, by content-defined chunks.
-
-Texts are cut into lines, and a rolling hash over neighbouring lines chooses
-where chunks end: wherever it is smaller than before and after. The same lines
-thus give the same chunks in any document, whatever surrounds them. Chunks are
-compared byte by byte across all documents, and only the document with the
-smallest id keeps a repeated one.
-
-Crawled text often has whole paragraphs on one line, so a line here also ends
-after a punctuation mark.
+"""Removal of passages that other documents repeat.
+
+Texts are cut into chunks, each a line. As crawled text often has whole
+paragraphs on one line, a chunk also ends after a punctuation mark. A passage is
+a run of chunks with at least ``MIN_CHUNK_CHARS`` characters. Its hashes are
+looked up at every chunk, so a repeated passage is found whatever surrounds it.
+Passages are compared byte by byte across all documents, and only the document
+with the smallest id keeps a repeated one.
 """
 
 from __future__ import annotations
@@ -20,29 +18,41 @@ from motorlens.sources.tables import read_table
 
 LINE_MARKS = ".,;:!?\n"
 LINE_END = f"(?<=[{LINE_MARKS}])"
-TWO_LINES = f"(?s)[{LINE_MARKS}]."
-# Shorter chunks are set phrases rather than repeated passages.
+# Shorter runs are set phrases rather than repeated passages.
 MIN_CHUNK_CHARS = 40
-CHUNK_END = "\0<end of chunk>\0"
+# At each chunk's start, all but the last character of the shortest passage length.
+PASSAGE_HEAD = f"(?s)(?<![^{LINE_MARKS}])(?=(.{{{MIN_CHUNK_CHARS - 1}}}).)"
 
 LAST_ID = (1 << 63) - 1
 
 
 def split_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with an array ``chunks`` whose parts join to ``text``; each has
-    two lines or more unless the text has only one."""
+    """``docs`` with an array ``chunks`` whose parts join to ``text``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    hashed = docs.withColumn("lines", F.split(text, LINE_END)).withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rolled = hashed.withColumn("rolling", F.transform("hashes", lambda own, i: F.xxhash64(own, F.get("hashes", i - 1))))
+    return docs.withColumn("chunks", F.split(text, LINE_END))
+
 
-    def ends_chunk(i: Column) -> Column:
-        """Whether a chunk ends after line ``i``; never after the first line or
-        before the last one."""
-        own = F.get("rolling", i)
-        return (own < F.get("rolling", i - 1)) & (own < F.get("rolling", i + 1)) & (i < F.size("lines") - 2)
+def hash_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with an array ``passages`` of (first, last, hash): the numbers of
+    a passage's outer chunks, and a hash of what it says.
+
+    These are the passages that become too short without their first or without
+    their last chunk. Together they cover every longer passage to both ends, and
+    neither outer chunk of one comes before that of the one sorted before it.
+    """
+    heads = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PASSAGE_HEAD), F.lit(1))
+    marks = lambda head: F.length(head) - F.length(F.translate(head, LINE_MARKS, ""))
+    hashed = split_chunks(docs).withColumn("hashes", F.transform("chunks", lambda chunk: F.xxhash64(chunk))).drop("chunks")
+    hashed = hashed.withColumn("ends", F.transform(heads, lambda head, first: first + marks(head)))
 
-    marked = F.transform("lines", lambda line, i: F.when(ends_chunk(i), F.concat(line, F.lit(CHUNK_END))).otherwise(line))
-    return rolled.withColumn("chunks", F.split(F.array_join(marked, ""), CHUNK_END)).drop("lines", "hashes", "rolling")
+    def starting_at(end: Column, first: Column) -> Column:
+        following = F.coalesce(F.get("ends", first + 1), F.size("hashes"))
+        return F.transform(
+            F.sequence(end, F.greatest(end, following - 1)),
+            lambda last: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice("hashes", first + 1, last - first + 1)).alias("hash")),
+        )
+
+    return hashed.withColumn("passages", F.flatten(F.transform("ends", starting_at))).drop("hashes", "ends")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     Adds ``removed_chars``. Every row and all other columns are kept; a text
     may become empty, and a null text stays null. Of the documents that share a
-    chunk, the one with the smallest ``doc_id`` keeps it; rows with equal
+    passage, the one with the smallest ``doc_id`` keeps it; rows with equal
     ``doc_id`` count as one document and rows without one as the last. Repeats
     inside one document stay.
     """
@@ -59,13 +69,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("owner")
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
 
-    # The outer form adds no filter on ``chunks``, which would cut texts twice.
-    places = split_chunks(docs.select(owner, row_key, "text")).select("owner", "row_key", F.posexplode_outer("chunks").alias("place", "chunk"))
-    places = places.where((F.length("chunk") >= MIN_CHUNK_CHARS) & F.col("chunk").rlike(TWO_LINES))
-    places.select("owner", "row_key", "place", F.xxhash64("chunk").alias("hash")).write.parquet(f"{folder}/places")
+    # The outer form adds no filter on ``passages``, which would cut texts twice.
+    places = hash_passages(docs.select(owner, row_key, "text")).select("owner", "row_key", F.inline_outer("passages"))
+    places.where("hash IS NOT NULL").write.option("compression", "zstd").parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    shared = places.groupBy("hash").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last")).where("keeper < last")
-    found = F.struct("place", "hash", (F.col("owner") != F.col("keeper")).alias("again"))
+    shared = places.groupBy("hash").agg(F.min("owner").alias("keeper"), F.max("owner").alias("end")).where("keeper < end")
+    found = F.struct("first", "last", "hash", (F.col("owner") != F.col("keeper")).alias("again"))
     found = places.join(shared, "hash").groupBy("row_key").agg(F.collect_set(found).alias("found"))
 
     # Only texts with shared hashes are cut again; their chunks stand for them.
@@ -73,22 +82,34 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     rows = rows.join(found, "row_key", "left").withColumn("text", F.when(F.col("found").isNotNull(), F.col("whole")))
     chunks = F.when(F.col("found").isNotNull(), F.col("chunks")).alias("chunks")
     untouched = F.when(F.col("found").isNull(), F.col("whole")).alias("whole")
-    split_chunks(rows).select("document", untouched, chunks, "found").write.option("compression", "zstd").parquet(f"{folder}/rows")
+    rows = split_chunks(rows).select("document", untouched, F.length("whole").alias("chars"), chunks, "found")
+    rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
-    # Chunks with one hash are compared byte by byte. Where they differ, none
-    # is removed; 64-bit hashes make that a handful even among 10^10 chunks.
-    compared = rows.select("chunks", F.explode("found").alias("found")).select("found.hash", F.get("chunks", F.col("found.place")).alias("chunk"))
+    # Passages with one hash are compared byte by byte. Where they differ, none
+    # is removed; 64-bit hashes make that a handful even among 10^10 passages.
+    def quote(passage: Column) -> Column:
+        chunks = F.slice("chunks", passage["first"] + 1, passage["last"] - passage["first"] + 1)
+        return F.struct(passage["hash"].alias("hash"), F.array_join(chunks, "").alias("passage"))
+
+    compared = rows.where("found IS NOT NULL").select(F.inline_outer(F.transform("found", quote)))
     differing = compared.distinct().groupBy("hash").count().where("count > 1").select("hash").collect()
     differing = F.array(*[F.lit(row.hash) for row in differing]).cast("array<long>")
-    removed = F.filter("found", lambda chunk: chunk["again"] & ~F.array_contains(differing, chunk["hash"]))["place"]
-    kept = F.filter("chunks", lambda _, place: ~F.array_contains(removed, place))
-    removed_chars = F.aggregate(removed, F.lit(0).cast("long"), lambda total, place: total + F.length(F.get("chunks", place)))
+    removed = F.array_sort(F.filter("found", lambda passage: passage["again"] & ~F.array_contains(differing, passage["hash"])))
+    rows = rows.withColumn("removed", removed)
+
+    def kept_before(number: Column) -> Column:
+        """Chunks between a removed passage and the one before it."""
+        start = F.coalesce(F.get("removed", number - 1)["last"] + 1, F.lit(0))
+        end = F.coalesce(F.get("removed", number)["first"], F.size("chunks"))
+        return F.slice("chunks", start + 1, F.greatest(end - start, F.lit(0)))
+
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("removed")), kept_before))
     text = F.when(F.col("found").isNull(), F.col("whole")).otherwise(F.array_join(kept, ""))
-    removed_chars = F.coalesce(removed_chars, F.lit(0)).cast("long")
-    shortened = rows.select("document", text.alias("text"), removed_chars.alias("removed_chars"))
+    shortened = rows.select("document", "chars", text.alias("text"))
+    removed_chars = F.coalesce(F.col("chars") - F.length("text"), F.lit(0)).cast("long").alias("removed_chars")
     by_name = {"text": F.col("text")} | {name: F.col("document")[name].alias(name) for name in others}
-    return shortened.select(*[by_name[name] for name in docs.columns if name in by_name], "removed_chars")
+    return shortened.select(*[by_name[name] for name in docs.columns if name in by_name], removed_chars)
 
 
 def repeated_passages_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,3 +53,18 @@ def test_other_columns_keep_clashing_names(spark):
     first, second = line_dedup.remove_repeated_chunks(docs).orderBy("doc_id").collect()
     assert first[:5] == (1, passage, "a", 5, "b") and first.removed_chars == 0
     assert (second.chunks, second.row_key, second.lines) == ("a", 5, "b") and second.removed_chars > len(passage) / 2
+
+
+def test_short_passages_go_whole(spark):
+    def words(seed: int, count: int) -> str:
+        return " ".join(str(random.Random(seed * 1000 + i).random())[2:9] for i in range(count))
+
+    # One inner mark; one long line; a short line at either end; many tiny lines.
+    passages = [f" {words(1, 30)}, {words(2, 30)}.", f" {words(3, 50)}.", f" a, {words(4, 40)}. b.", " c. d, e; f: g! h? i. j, k; l: m! n? o. p, q; r: s!"]
+    for number, passage in enumerate(passages):
+        own = [(f"{words(10 + i, 5)}. {words(20 + i, 9)}.", f" {words(30 + i, 3)}, {words(40 + i, 8)}") for i in range(6)]
+        docs = spark.createDataFrame([(i, before + passage + after) for i, (before, after) in enumerate(own)], "doc_id long, text string")
+        result = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
+        assert result[0].text == own[0][0] + passage + own[0][1], number
+        for i in range(1, 6):
+            assert (result[i].text, result[i].removed_chars) == ("".join(own[i]), len(passage)), number
