@@ -26,7 +26,9 @@ from motorlens.sources.tables import read_table
 TRAINING_DOCUMENTS = 20_000
 CANDIDATE_TERMS = 20_000
 
+# Distinct toxic texts that hold a term, and distinct words before it in them.
 MIN_DOCUMENTS = 3
+MIN_PLACES = 3
 MIN_LOG_ODDS = 3.0
 # Shorter terms have too many ordinary words within one edit.
 MIN_MISSPELLED_CHARS = 5
@@ -152,13 +154,16 @@ def is_quoted(text: str, start: int, end: int) -> bool:
 def learn_terms(training: DataFrame) -> dict[str, float]:
     """Words far more common in toxic documents, with their log-odds.
 
-    A term must stand next to many different words, since copies of one toxic
-    document repeat all their words in the same surroundings.
+    Copies of a toxic text count once, and copies of a clean one never make its
+    words more common. A term must also follow several different words, since
+    near-copies of one toxic text repeat all their words in the same surroundings.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    texts = training.select("toxic", F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    totals = {row.toxic: row["count"] for row in training.groupBy("toxic").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    texts = training.groupBy("text").agg(F.max("toxic").alias("toxic"), F.count("*").alias("copies"))
+    texts = cut_lineage(texts.select("toxic", "copies", F.monotonically_increasing_id().alias("row"), words.alias("words")))
+    totals = texts.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum("copies").alias("documents")).collect()
+    totals = {row.toxic: (row.texts, row.documents) for row in totals}
+    toxic, (clean, clean_copies) = totals.get(1, (0, 0))[0], totals.get(0, (0, 0))
     pairs = F.arrays_zip(
         F.concat(F.array(F.lit("")), F.col("words")).alias("before"), F.col("words").alias("word")
     )
@@ -168,21 +173,22 @@ def learn_terms(training: DataFrame) -> dict[str, float]:
         .where("pair.word IS NOT NULL")
         .groupBy("pair.word")
         .agg(F.approx_count_distinct("row").alias("toxic_docs"), F.approx_count_distinct("pair.before").alias("places"))
-        .where((F.col("toxic_docs") >= MIN_DOCUMENTS) & (F.col("places") >= F.greatest(F.lit(3), F.col("toxic_docs") * 0.3)))
+        .where((F.col("toxic_docs") >= MIN_DOCUMENTS) & (F.col("places") >= MIN_PLACES))
         .orderBy(F.desc("toxic_docs"), "word")
         .limit(CANDIDATE_TERMS)
     )
     in_toxic = cut_lineage(in_toxic)
     in_clean = (
         texts.where("toxic = 0")
-        .select(F.explode(F.array_distinct("words")).alias("word"))
+        .select("copies", F.explode(F.array_distinct("words")).alias("word"))
         .join(F.broadcast(in_toxic.select("word")), "word")
         .groupBy("word")
-        .agg(F.count("*").alias("clean_docs"))
+        .agg(F.count("*").alias("clean_docs"), F.sum("copies").alias("clean_copies"))
     )
-    odds = F.log((F.col("toxic_docs") + 0.5) / (toxic + 1)) - F.log(
-        (F.coalesce("clean_docs", F.lit(0)) + 1) / (clean + 1)
+    clean_share = F.least(
+        (F.coalesce("clean_docs", F.lit(0)) + 1) / (clean + 1), (F.coalesce("clean_copies", F.lit(0)) + 1) / (clean_copies + 1)
     )
+    odds = F.log((F.col("toxic_docs") + 0.5) / (toxic + 1)) - F.log(clean_share)
     rows = in_toxic.join(in_clean, "word", "left").select("word", odds.alias("odds")).where(F.col("odds") >= MIN_LOG_ODDS)
     return {row.word: row.odds for row in rows.collect()}
 

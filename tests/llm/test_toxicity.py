@@ -56,3 +56,15 @@ def test_learns_terms_and_scores_every_row(spark):
     ]
     finder, weights = toxicity.learn_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, finder, weights).where("score >= 0.5").count() == 0
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    places = "tree house river road field garden stone bridge market window".split()
+    # Invented insults in invented sentences; the first 20 texts are toxic.
+    texts = [f"{places[i % 10]} blockhead {places[i // 2]} stood" for i in range(20)]
+    texts += [f"{places[i % 10]} {places[i // 10]} stood" for i in range(90)]
+    copies = [(texts[0], 1)] * 300 + [("the witness quoted blockhead", 0)] * 300
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate([(t, int(i < 20)) for i, t in enumerate(texts)] + copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    finder, _ = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text"))
+    assert set(finder.weights) == {"blockhead"}
