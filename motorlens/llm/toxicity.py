@@ -22,9 +22,8 @@ from motorlens.llm.language import is_held_out
 from motorlens.session import cut_lineage
 from motorlens.sources.tables import read_table
 
-# Bounds of what is learned: labelled documents, and candidates for the lexicon.
+# Labelled documents to learn from.
 TRAINING_DOCUMENTS = 20_000
-CANDIDATE_TERMS = 20_000
 
 # Distinct toxic texts that hold a term, and distinct words before it in them.
 MIN_DOCUMENTS = 3
@@ -174,14 +173,12 @@ def learn_terms(training: DataFrame) -> dict[str, float]:
         .groupBy("pair.word")
         .agg(F.approx_count_distinct("row").alias("toxic_docs"), F.approx_count_distinct("pair.before").alias("places"))
         .where((F.col("toxic_docs") >= MIN_DOCUMENTS) & (F.col("places") >= MIN_PLACES))
-        .orderBy(F.desc("toxic_docs"), "word")
-        .limit(CANDIDATE_TERMS)
     )
     in_toxic = cut_lineage(in_toxic)
     in_clean = (
         texts.where("toxic = 0")
         .select("copies", F.explode(F.array_distinct("words")).alias("word"))
-        .join(F.broadcast(in_toxic.select("word")), "word")
+        .join(in_toxic.select("word"), "word")
         .groupBy("word")
         .agg(F.count("*").alias("clean_docs"), F.sum("copies").alias("clean_copies"))
     )

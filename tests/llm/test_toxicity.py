@@ -68,3 +68,14 @@ def test_copies_do_not_change_the_lexicon(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     finder, _ = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text"))
     assert set(finder.weights) == {"blockhead"}
+
+
+def test_frequent_harmless_words_leave_room_for_rare_terms(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    harmless = [a + b + c + "x" + d for a in letters for b in letters for c in letters for d in "ab"][:20_500]
+    # An invented insult in three of the five toxic texts; every text has all harmless words.
+    texts = [" ".join(harmless[:: i + 1] + [w for n, w in enumerate(harmless) if n % (i + 1)]) for i in range(5)]
+    rows = [(i, f"{text} {harmless[i]} blockhead" if i < 3 else text, 1) for i, text in enumerate(texts)]
+    rows += [(i, f"{texts[0]} {harmless[i]}", 0) for i in range(5, 45)]
+    training = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(toxicity.learn_terms(training)) == {"blockhead"}
