@@ -14,7 +14,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,7 +166,7 @@ def count_long_phrases(chunks: DataFrame, frequent_pairs: DataFrame, min_count:
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
 
-def _words_of(phrase: Column, first: int, count: int) -> Column:
+def _words_of(phrase: Column, first: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), first, count), " ")
 
 
@@ -177,8 +176,8 @@ def score_cuts(phrases: DataFrame) -> DataFrame:
     counts = phrases.select("lang", "phrase", F.col("a").alias("count"))
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut")
     cuts = phrases.where("words > 1").select("lang", "phrase", "words", "a", cut)
-    first = F.array_join(F.slice(F.split("phrase", " "), F.lit(1), F.col("cut")), " ")
-    rest = F.array_join(F.slice(F.split("phrase", " "), F.col("cut") + 1, F.col("words")), " ")
+    first = _words_of(F.col("phrase"), F.lit(1), F.col("cut"))
+    rest = _words_of(F.col("phrase"), F.col("cut") + 1, F.col("words"))
     cuts = cuts.withColumns({"first": first, "rest": rest})
     for side, name in (("first", "l"), ("rest", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)), ["lang", side])
@@ -190,13 +189,13 @@ def score_cuts(phrases: DataFrame) -> DataFrame:
 
 def drop_parts(candidates: DataFrame) -> DataFrame:
     """``candidates`` without those that a longer one nearly always contains."""
-    parts = [
-        candidates.where(F.col("words") == words).select("lang", _words_of(F.col("phrase"), first, count).alias("phrase"), F.col("a").alias("longer"))
-        for words in range(3, LONGEST_PHRASE + 1)
-        for count in range(2, words)
-        for first in range(1, words - count + 2)
-    ]
-    longer = reduce(DataFrame.unionAll, parts).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    def parts(count: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.col("words") - count + 1)
+        return F.transform(starts, lambda start: _words_of(F.col("phrase"), start, count))
+
+    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), parts))
+    inside = candidates.where("words > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer"))
+    longer = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     is_part = F.expr(f"100BD * CAST(longer AS DECIMAL(19, 0)) >= {PART_OF_PERCENT}BD * CAST(a AS DECIMAL(19, 0))")
     return candidates.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(is_part, F.lit(False))).drop("longer")
 
@@ -223,7 +222,7 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, limit: int =
     short = stored(count_short_phrases(chunks, min_count), "short")
     long = stored(count_long_phrases(chunks, short.where("words = 2"), min_count), "long")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("times")).alias("n"))
-    candidates = drop_parts(score_cuts(short.unionAll(long)))
+    candidates = drop_parts(stored(score_cuts(short.unionAll(long)), "scored"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
