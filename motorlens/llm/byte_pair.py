@@ -14,14 +14,14 @@ import tempfile
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm.library_tokens import REMEMBERED_PARTS, WordwiseTokenizer, byte_characters, shipped_tokenizer
+from motorlens.llm.library_tokens import WordwiseTokenizer, byte_characters, shipped_tokenizer
 from motorlens.llm.shipped_files import ship_file, shipped_path
 from motorlens.llm.word_automaton import Lexicon, compile_lexicon
 from motorlens.session import cut_lineage
@@ -31,6 +31,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 LEXICON_WORDS = 200_000
 MAX_LEXICON_WORD_BYTES = 64
+# The automaton knows the frequent words, so a task need not remember as many
+# as one without it. This keeps a task's Python process below some 100 MB.
+REMEMBERED_PARTS = 200_000
 
 
 class Decoder:
@@ -57,7 +60,7 @@ def _decoder(tokenizer: str) -> Decoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str, lexicon: str) -> WordwiseTokenizer:
-    return WordwiseTokenizer(shipped_path(tokenizer), Lexicon(shipped_path(lexicon)))
+    return WordwiseTokenizer(shipped_path(tokenizer), Lexicon(shipped_path(lexicon)), REMEMBERED_PARTS)
 
 
 def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -67,7 +70,8 @@ def count_words(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, counts = shipped_tokenizer(tokenizer), Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for value in batch.column(0):
+                text = value.as_py()
                 if text and splitter.is_plain(text):
                     counts.update(splitter.parts(text))
                 if len(counts) >= REMEMBERED_PARTS:
@@ -109,21 +113,31 @@ def compile_frequent_words(docs: DataFrame, tokenizer_path: str, words: int = LE
     return ship_file(spark, path)
 
 
+def _encode(encoder: WordwiseTokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = [encoder.encode(text.as_py() or "") for text in texts]
+    offsets = np.cumsum([0] + [len(part) // 4 for part in ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
+
+
+def _decode(decoder: Decoder, rows: pa.ListArray) -> pa.Array:
+    # One row at a time: as Python numbers, ids take ten times their space.
+    ids, ends = rows.flatten().to_numpy(), accumulate(rows.value_lengths().fill_null(0).to_pylist(), initial=0)
+    return pa.array([decoder.decode(ids[start:end].tolist()) for start, end in pairwise(ends)], pa.string())
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon: str) -> DataFrame:
     """``docs`` with a column ``token_ids`` for its column ``text``.
 
-    Null and empty texts have no ids. A column already named ``token_ids`` is
-    replaced; all others and every row, repeated ones included, are kept.
-    ``lexicon`` is the result of ``compile_frequent_words``.
+    Null and empty texts have no ids; texts of any length are encoded whole. A
+    column already named ``token_ids`` is replaced; all others and every row,
+    repeated ones included, are kept. ``lexicon`` is the result of
+    ``compile_frequent_words``.
     """
     tokenizer = ship_file(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer, lexicon)
         for texts in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in texts]
-            offsets = np.cumsum([0] + [len(part) // 4 for part in ids], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
+            yield _encode(_encoder(tokenizer, lexicon), texts)
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.col("text").cast("string")))
 
@@ -134,16 +148,29 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = ship_file(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _decoder(tokenizer)
         for rows in batches:
-            # Whole arrays turn into numbers far quicker than one row at a time.
-            ids, lengths = rows.flatten().to_numpy().tolist(), rows.value_lengths().fill_null(0).to_pylist()
-            ends = accumulate(lengths)
-            yield pa.array([decoder.decode(ids[end - length : end]) for end, length in zip(ends, lengths)], pa.string())
+            yield _decode(_decoder(tokenizer), rows)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.col("token_ids")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, lexicon: str) -> DataFrame:
+    """``docs`` with the columns of both ``encode_texts`` and ``decode_ids``.
+
+    Both steps share a Python process, which halves the processes of a task.
+    """
+    tokenizer = ship_file(docs.sparkSession, tokenizer_path)
+
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = _encode(_encoder(tokenizer, lexicon), texts)
+            yield pa.StructArray.from_arrays([ids, _decode(_decoder(tokenizer), ids)], ["token_ids", "decoded"])
+
+    coded = F.arrow_udf(code, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
+    others = [name for name in docs.columns if name not in ("token_ids", "decoded")]
+    return docs.select(F.struct(*others).alias("document"), coded.alias("coded")).select("document.*", "coded.*")
+
+
 def encoding_report(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of ids, digest of the ids, digest of their text.
 
@@ -151,8 +178,8 @@ def encoding_report(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     """
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer_path, compile_frequent_words(docs, tokenizer_path))
-    return decode_ids(encoded, tokenizer_path).select(
+    coded = encode_and_decode(docs, tokenizer_path, compile_frequent_words(docs, tokenizer_path))
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -78,7 +78,7 @@ class WordwiseTokenizer:
     """Encodes texts exactly as the tokenizer file's own tokenizer does,
     without special tokens at the ends, truncation or padding."""
 
-    def __init__(self, path: str, lexicon: Lexicon | None = None):
+    def __init__(self, path: str, lexicon: Lexicon | None = None, remembered: int = REMEMBERED_PARTS):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.lexicon = lexicon
@@ -92,6 +92,7 @@ class WordwiseTokenizer:
         added = [re.escape(token["content"]) for token in spec["added_tokens"]]
         self.added = re.compile("|".join(added)) if added else None
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
 
     def is_plain(self, text: str) -> bool:
         """Whether a text can be split here just as the library splits it."""
@@ -133,7 +134,7 @@ class WordwiseTokenizer:
 
     def _remember(self, part: str, ids: bytes) -> bytes:
         if len(part) <= MAX_REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED_PARTS:
+            if len(self.known) >= self.remembered:
                 self.known.clear()
             self.known[part] = ids
         return ids

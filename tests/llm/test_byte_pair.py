@@ -47,6 +47,7 @@ def test_operator_encodes_and_decodes_every_row(spark, library):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     lexicon = byte_pair.compile_frequent_words(docs, PATH, words=5)
     result = byte_pair.decode_ids(byte_pair.encode_texts(docs, PATH, lexicon), PATH).collect()
+    assert sorted(result, key=str) == sorted(byte_pair.encode_and_decode(docs, PATH, lexicon).collect(), key=str)
     assert len(result) == len(rows)
     for row in result:
         assert row.decoded == (row.text or "")
