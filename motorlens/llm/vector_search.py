@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from motorlens.llm.vector_tiles import NOTHING, exact_products
 from motorlens.session import cut_lineage
 from motorlens.sources.tables import read_table
 
@@ -26,9 +27,8 @@ QUERY_BLOCK = 4096
 VECTOR_BLOCK = 512
 # The longest vectors of the table give every query its first lower bound.
 SEED_VECTORS = 256
-# Below this length, products of two vectors are exact in double precision.
-DOUBLE_EXACT = 2.0**26
-NOTHING = np.iinfo(np.int64).min
+# From this length on, a vector's product with itself may not fit a long.
+LONG_VECTOR = 2.0**31
 
 VECTORS = "vec_id long, length double, whole binary"
 
@@ -41,8 +41,10 @@ def _to_whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if values is None or values.null_count:
                 continue
             whole = np.floor(SCALE * values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if np.isfinite(whole).all() and np.linalg.norm(whole) < 2.0**31:
-                rows.append((vec_id, float(np.linalg.norm(whole)), whole.astype("<i4").tobytes()))
+            if np.isinf(whole).any() and np.isfinite(values.to_numpy(zero_copy_only=False)).all():
+                raise OverflowError(f"the scaled vector {vec_id} exceeds the range of a double")
+            if np.isfinite(whole).all():
+                rows.append((vec_id, float(np.linalg.norm(whole)), whole.astype("<f8").tobytes()))
         ids, lengths, data = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(lengths, pa.float64()), pa.array(data, pa.binary())],
@@ -52,11 +54,11 @@ def _to_whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def to_matrix(rows: list[bytes], width: int) -> np.ndarray:
     """One row per vector; missing trailing components are zero."""
-    if all(len(row) == 4 * width for row in rows):
-        return np.frombuffer(b"".join(rows), "<i4").reshape(len(rows), width).astype(np.float64)
+    if all(len(row) == 8 * width for row in rows):
+        return np.frombuffer(b"".join(rows), "<f8").reshape(len(rows), width)
     matrix = np.zeros((len(rows), width))
     for place, row in enumerate(rows):
-        values = np.frombuffer(row, "<i4")[:width]
+        values = np.frombuffer(row, "<f8")[:width]
         matrix[place, : len(values)] = values
     return matrix
 
@@ -64,8 +66,9 @@ def to_matrix(rows: list[bytes], width: int) -> np.ndarray:
 class BlockSearch:
     """Best scores of one block of queries over vectors seen so far."""
 
-    def __init__(self, queries: list[bytes], keep: int):
-        self.width = max(1, *(len(query) // 4 for query in queries))
+    def __init__(self, query_ids: np.ndarray, queries: list[bytes], keep: int):
+        self.query_ids = query_ids
+        self.width = max(1, *(len(query) // 8 for query in queries))
         self.queries = to_matrix(queries, self.width)
         self.keep = keep
         _, _, self.rotation = np.linalg.svd(self.queries[: 4 * self.width + 1], full_matrices=True)
@@ -74,6 +77,8 @@ class BlockSearch:
         self.lengths = np.linalg.norm(self.queries, axis=1)
         self.rest = np.linalg.norm(self.rotated[:, self.head :], axis=1)
         self.floor = np.full(len(queries), NOTHING)
+        # Of long queries, the own row is left out before it is worked out.
+        self.is_long = self.lengths >= LONG_VECTOR
         self.clear()
 
     def clear(self) -> None:
@@ -90,23 +95,22 @@ class BlockSearch:
         needed = np.maximum(self.floor, self.scores[-1]).astype(np.float64)
         # Rounding in the bounds is far below this share of the lengths.
         slack = 1e-9 * lengths.max(initial=0) * self.lengths + 1e-6
-        queries = np.flatnonzero(lengths.max(initial=0) * self.lengths + slack >= needed)
+        # Bounds too large for a double rule nothing out.
+        queries = np.flatnonzero(~(lengths.max(initial=0) * self.lengths + slack < needed))
         if not len(queries) or not len(vectors):
             return
         rotated = vectors @ self.rotation[: self.head].T
         rest = np.sqrt(np.maximum(lengths**2 - (rotated**2).sum(axis=1), 0) + 1e-9 * lengths**2)
         bound = rotated @ self.rotated[queries, : self.head].T
         bound += rest[:, None] * self.rest[queries]
-        open_pairs = bound >= (needed - slack)[queries]
+        open_pairs = ~(bound < (needed - slack)[queries])
         rows, columns = np.flatnonzero(open_pairs.any(axis=1)), np.flatnonzero(open_pairs.any(axis=0))
         if not len(rows):
             return
         queries = queries[columns]
         left, right = vectors[rows], self.queries[queries]
-        if max(lengths.max(), self.lengths.max()) < DOUBLE_EXACT:
-            products = (left @ right.T).astype(np.int64)
-        else:
-            products = left.astype(np.int64) @ right.astype(np.int64).T
+        wanted = ~((vec_ids[rows][:, None] == self.query_ids[queries]) & self.is_long[queries])
+        products = np.where(wanted, exact_products(left, right, wanted), NOTHING)
         products[products < self.floor[queries]] = NOTHING
         new_scores, new_ids = [], []
         every = np.arange(len(queries))
@@ -134,9 +138,9 @@ class BlockSearch:
 
 
 def _search_block(vectors: DataFrame, queries: list, seeds: list, keep: int) -> DataFrame:
-    search = BlockSearch([query.whole for query in queries], keep)
     numbers = np.array([query.query_id for query in queries])
-    own_scores = (search.queries.astype(np.int64) ** 2).sum(axis=1)
+    search = BlockSearch(numbers, [query.whole for query in queries], keep)
+    own_scores = np.array([NOTHING if long else int(q @ q) for q, long in zip(search.queries.astype(np.int64), search.is_long)])
     copies = np.array([query.copies for query in queries])
     search.add_rows(
         np.array([seed.vec_id for seed in seeds]), np.array([seed.length for seed in seeds]), [s.whole for s in seeds]
@@ -175,10 +179,10 @@ def largest_inner_products(vectors: DataFrame, is_query, k: int = 5) -> DataFram
     Components become ``floor(256 * x)``; the score is their inner product.
     Ties go to the smaller ``vec_id``. A query's own row is no candidate, but
     other rows are, equal ones included; a repeated query row is answered each
-    time. Vectors that are null, hold null or non-finite components, or are so
-    long that a score would not fit a long (2^31) take no part, nor do rows
-    without ``vec_id``. Vectors of different width are compared as if padded
-    with zeros. With fewer than ``k`` other rows, all are returned.
+    time. Vectors that are null or hold null or non-finite components take no
+    part, nor do rows without ``vec_id``. Vectors of different width are compared
+    as if padded with zeros. With fewer than ``k`` other rows, all are returned.
+    A score that may be among the best but does not fit a long stops the search.
     """
     whole = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")

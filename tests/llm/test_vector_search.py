@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from motorlens.llm import vector_search
@@ -51,5 +52,10 @@ def test_odd_rows(spark):
         (1, [1.0]), (2, [3.0, -1.0, 5.0]), (200, []), (3, [1e4, 1e5]),
     ]
     assert search(spark, rows) == plain_search(rows)
+    # Long vectors take part as long as the scores fit.
+    long = [(0, [2.0**30, 0.0]), (1, [3.0, 1.0]), (2, [0.0, 2.0**40]), (50, [1.0, 0.5]), (3, [4.0, 2.0**21])]
+    assert search(spark, long) == plain_search(long)
+    with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+        search(spark, [*long, (4, [2.0**30, 1.0])])
     assert search(spark, [(0, [1.0])]) == []
     assert search(spark, []) == []
