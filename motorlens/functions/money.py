@@ -11,15 +11,6 @@ from pyspark.sql import functions as F
 from motorlens.policy import COE_LIFE_MONTHS, LOANS, REBATES, LoanPolicy, RebatePolicy
 
 
-def rebate_share(age: Column, policy: RebatePolicy = REBATES) -> Column:
-    """Share of ARF refunded at ``age``; 0 from the last tier on and for null age."""
-    expr = None
-    for limit, share in policy.tiers:
-        cond = age < F.lit(limit)
-        expr = F.when(cond, F.lit(share)) if expr is None else expr.when(cond, F.lit(share))
-    return expr.otherwise(F.lit(0.0))
-
-
 def parf_amount(arf: Column, age: Column, policy: RebatePolicy = REBATES) -> Column:
     """Unrounded PARF rebate; null arf with an age inside the tiers gives null."""
     expr = None

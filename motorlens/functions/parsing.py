@@ -40,7 +40,7 @@ def parse_measure(col: Column) -> Column:
     plain decimal number, optionally followed by one unit, inside white space.
     """
     units = "|".join(u.replace("/", r"\/") for u in MEASURE_UNITS)
-    bare = F.regexp_replace(strip_ws(col), r"\([^)]*\)|[$,]", "")
+    bare = strip_ws(F.regexp_replace(col, r"\([^)]*\)|[$,]", ""))
     number = F.regexp_extract(bare, rf"(?i)^\s*([0-9]+(?:\.[0-9]+)?)\s*(?:{units})?\s*$", 1)
     return F.nullif(number, F.lit("")).cast("double")
 
@@ -94,8 +94,3 @@ def parse_year_month(col: Column) -> Column:
     """First day of the month of a `yyyy-MM` text; null if it does not parse."""
     s = strip_ws(col)
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(F.concat(s, F.lit("-01")), "yyyy-MM-dd"))
-
-
-def add_years_clamped(date_col: Column, years: int) -> Column:
-    """``date_col`` plus whole years; 29 February becomes 28 February."""
-    return F.add_months(date_col, 12 * years)

@@ -63,6 +63,12 @@ CATALOG_COLUMNS = (
 )
 
 
+# Text columns come first, measures after them.
+CATALOG_SCHEMA = ", ".join(
+    f"{name} {'string' if place < 8 else 'int' if name == 'arf' else 'double'}" for place, name in enumerate(CATALOG_COLUMNS)
+)
+
+
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model rows of the market (with finance columns) and their split."""
     rows = pricing.model_rows(market_plan.market(spark, base_dir, materialize=False))
@@ -330,6 +336,17 @@ def catalog_rows(v: Valuation) -> DataFrame:
     return out.select(*CATALOG_COLUMNS)
 
 
+def scored_catalog_rows(rows: DataFrame, features: FeatureModel, model, auctions: DataFrame) -> DataFrame:
+    """Catalog rows of model rows, scored by a fitted or saved model: finance
+    and registration fee as listed, measures and ratios after imputation."""
+    listed = rows.withColumn("listed", F.struct("arf", *finance.FINANCE_COLUMNS)).drop(*finance.FINANCE_COLUMNS)
+    scored = pricing.flag_deals(model.transform(features.prepare(listed, auctions)))
+    as_listed = {name: F.col(f"listed.{name}") for name in ("arf", *finance.FINANCE_COLUMNS)}
+    scored = scored.withColumns({**as_listed, "reg_date": F.date_format("reg_date", "yyyy-MM-dd")})
+    types = dict(column.split(" ") for column in CATALOG_SCHEMA.split(", "))
+    return scored.select(*[F.col(name).cast(types[name]).alias(name) for name in CATALOG_COLUMNS])
+
+
 def run_score_and_publish_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Value, train, choose, score and publish: saves the models and feature
     transformation, writes the catalog as Parquet and the reports as JSON, and

@@ -689,7 +689,7 @@ payloads AS (
 
 
 def _keyed_sql(key: str) -> str:
-    pattern = f'(?i)(^|[^A-Za-z0-9_])"?{key}"?\\s*:\\s*"?([^"}}<\\n]*)'
+    pattern = f'(?i)(^|[^A-Za-z0-9_])"?{key}"?[ \t]*:[ \t]*"?([^"}}<\\n]*)'
     matches = f"regexp_extract_all(payload, '{pattern}', 2)"
     raw = f"coalesce({matches}[2], {matches}[1])" if key == "mileage" else f"{matches}[1]"
     s = _trim(f"regexp_replace({_trim(raw)}, '\\([^)]*\\)', '', 'g')")

@@ -6,9 +6,7 @@ resumes from the checkpoint."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from motorlens.operators import finance, pricing
 from motorlens.plans import pricing as pricing_plan
 from motorlens.plans.quality import auctions as typed_auctions
 from motorlens.session import job_dir
@@ -70,9 +68,6 @@ def run_resume_collection(spark: SparkSession, base_dir: str, out_dir: str | Non
     return incremental.stream_resume_collection(spark, base_dir, out_dir)
 
 
-SCORED_COLUMNS = ("url", "price", "monthly_installment", "predicted_price", "price_residual_pct", "anomaly_flag")
-
-
 def run_score_new_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the price model once, then score arriving records with
     the saved transformation and model into the catalog. A restart with the
@@ -85,17 +80,6 @@ def run_score_new_listings(spark: SparkSession, base_dir: str, out_dir: str | No
         v.training.release()
     features, model = pricing_plan.load_scorer(spark, models)
     auctions = typed_auctions(spark, base_dir)
-
-    def score(rows: DataFrame) -> DataFrame:
-        valued = rows.select("url", "price", "monthly_installment", *[c for c in rows.columns if c not in (
-            "url", "price", "monthly_installment", *finance.FINANCE_COLUMNS)])
-        predicted = model.transform(features.prepare(valued, auctions))
-        return pricing.flag_deals(predicted).select(*SCORED_COLUMNS)
-
-    catalog = incremental.stream_score_listings(spark, base_dir, f"{out_dir}/stream", score)
-    if catalog is None:
-        return spark.createDataFrame(
-            [], "url string, price double, monthly_installment double, predicted_price double, "
-            "price_residual_pct double, anomaly_flag string"
-        )
-    return catalog.select(*SCORED_COLUMNS).withColumn("price", F.col("price").cast("double"))
+    score = lambda rows: pricing_plan.scored_catalog_rows(rows, features, model, auctions)
+    catalog = incremental.stream_score_listings(spark, base_dir, f"{out_dir}/stream", score, pricing_plan.CATALOG_SCHEMA)
+    return catalog.select(*pricing_plan.CATALOG_COLUMNS)

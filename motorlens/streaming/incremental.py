@@ -5,7 +5,8 @@ micro-batch in ``foreachBatch``. Batch output is written with the batch id as
 a partition column and dynamic partition overwrite, so a batch replayed after
 a failure replaces its own earlier output instead of duplicating it. The
 stream's checkpoint records which files are done; a restart resumes after
-them. Final answers are small aggregates over what the batches wrote.
+them. Final answers are small aggregates over what the batches wrote, or come
+from state that Spark keeps from batch to batch.
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from motorlens.operators import clean, extract, ingest, pricing, recommend
 from motorlens.policy import DEFAULT_AS_OF, ProgressPolicy
-from motorlens.schemas import TABLE_SCHEMAS
+from motorlens.schemas import RAW_LISTING_SCHEMA, TABLE_SCHEMAS
 from motorlens.sources.tables import read_table, table_path
-
-BATCH = "batch_id"
+from motorlens.streaming.first_sightings import BATCH, create_table, earliest_rows, read_current, store_changes
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -59,11 +59,12 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def run_stream(
-    source: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str
+    source: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append"
 ) -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (
         source.writeStream.queryName(name)
+        .outputMode(mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -98,39 +99,54 @@ def stream_listings(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.
 # Collection totals ------------------------------------------------------------
 
 
-def stream_collection_totals(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Live totals of rows and distinct models and dealers, updated after
-    every batch; returns the totals once all rows are read."""
-    counts, models, dealers, progress = (f"{out_dir}/{p}" for p in ("counts", "models", "dealers", "progress"))
+TOTALS = "row_count long, distinct_models long, distinct_dealers long"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), counts, batch_id)
-        write_batch(batch.select("carmodel").filter(F.col("carmodel").isNotNull()).distinct(), models, batch_id)
-        write_batch(batch.select("dealer").filter(F.col("dealer").isNotNull()).distinct(), dealers, batch_id)
-        write_batch(current_totals(spark, counts, models, dealers), progress, batch_id)
-
-    run_stream(stream_table(spark, base_dir, "raw_listings"), handle, f"{out_dir}/_checkpoint", "collection_totals")
-    if read_batches(spark, counts) is None:
-        return spark.createDataFrame([(0, 0, 0)], "row_count long, distinct_models long, distinct_dealers long")
-    return current_totals(spark, counts, models, dealers)
 
+def stream_collection_totals(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Live totals of rows and distinct models and dealers, updated after
+    every batch; returns the totals once all rows are read.
 
-def current_totals(spark: SparkSession, counts: str, models: str, dealers: str) -> DataFrame:
-    rows = spark.read.parquet(counts).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"))
-    m = spark.read.schema("carmodel string, batch_id long").parquet(models).agg(
-        F.count_distinct("carmodel").alias("distinct_models")
-    )
-    d = spark.read.schema("dealer string, batch_id long").parquet(dealers).agg(
-        F.count_distinct("dealer").alias("distinct_dealers")
+    The state store keeps every model and dealer with its count, so a batch
+    adds only the values that are new in it to the totals before it.
+    """
+    progress = f"{out_dir}/progress"
+    rows = stream_table(spark, base_dir, "raw_listings").withColumn("_arrived", F.current_timestamp())
+    values = F.array(
+        F.struct(F.lit("row").alias("kind"), F.lit("").alias("value")),
+        *[F.struct(F.lit(name).alias("kind"), F.col(name).alias("value")) for name in ("carmodel", "dealer")],
     )
-    one = F.lit(1).alias("_one")
-    return (
-        rows.select("*", one)
-        .join(m.select("*", one), "_one")
-        .join(d.select("*", one), "_one")
-        .select("row_count", "distinct_models", "distinct_dealers")
+    counts = (
+        rows.select("_arrived", F.inline(values))
+        .where(F.col("value").isNotNull())
+        .groupBy("kind", "value")
+        .agg(F.count(F.lit(1)).alias("rows"), (F.min("_arrived") == F.max("_arrived")).alias("is_new"))
     )
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = lambda kind: F.count_if((F.col("kind") == kind) & F.col("is_new"))
+        added = batch.agg(
+            F.max(F.when(F.col("kind") == "row", F.col("rows"))).alias("rows"),
+            new("carmodel").alias("models"),
+            new("dealer").alias("dealers"),
+        ).first()
+        before = latest_totals(read_batches(spark, progress, f"{TOTALS}, {BATCH} long"), batch_id) or (0, 0, 0)
+        totals = (added.rows or before[0], before[1] + added.models, before[2] + added.dealers)
+        write_batch(spark.createDataFrame([totals], TOTALS), progress, batch_id)
+
+    run_stream(counts, handle, f"{out_dir}/_checkpoint", "collection_totals", "update")
+    totals = latest_totals(read_batches(spark, progress, f"{TOTALS}, {BATCH} long"))
+    return spark.createDataFrame([totals or (0, 0, 0)], TOTALS)
+
+
+def latest_totals(progress: DataFrame | None, before_batch: int | None = None) -> tuple | None:
+    """The last totals written, if any, or the last before a batch."""
+    if progress is None:
+        return None
+    if before_batch is not None:
+        progress = progress.where(F.col(BATCH) < before_batch)
+    last = progress.agg(F.max_by(F.struct("row_count", "distinct_models", "distinct_dealers"), BATCH).alias("totals")).first()
+    return tuple(last.totals) if last.totals else None
+
 
 # Arrival rates ----------------------------------------------------------------
 
@@ -210,29 +226,27 @@ def collection_progress(counts: DataFrame, policy: ProgressPolicy = ProgressPoli
 # Resumable collection ---------------------------------------------------------
 
 RESUMED_COLUMNS = ("page_id", "url", *extract.RECORD_COLUMNS[2:])
+SNAPSHOT_COLUMNS = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in RAW_LISTING_SCHEMA.fields)
 
 
 def stream_resume_collection(spark: SparkSession, base_dir: str, out_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Extract listings from newly saved pages and append complete records of
-    URLs not stored yet, one per URL (earliest fetch, then smallest page id)."""
+    URLs not stored yet to the dated raw snapshot, one per URL (earliest fetch,
+    then smallest page id), in whatever order the pages arrive."""
     table = f"{out_dir}/snapshots"
     run_date = run_date or dt.date.today()
     stored = read_table(spark, base_dir, "raw_listings").select("url").filter(F.col("url").isNotNull())
+    pages = stream_table(spark, base_dir, "listing_pages")
+    records = extract.pages_to_records(pages).filter("is_complete").join(stored, "url", "left_anti")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = extract.pages_to_records(batch).filter("is_complete")
-        fresh = records.join(stored, "url", "left_anti")
-        first = clean.first_per_key(fresh, "url", ("fetched_at", "page_id"))
-        write_batch(first.withColumn("snapshot_date", F.lit(run_date)), table, batch_id, ("snapshot_date",))
-
-    run_stream(stream_table(spark, base_dir, "listing_pages"), handle, f"{out_dir}/_checkpoint", "resume_collection")
-    out = read_batches(spark, table)
-    if out is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RESUMED_COLUMNS)).withColumn(
-            "page_id", F.col("page_id").cast("long")
-        )
-    # A page fetched earlier may arrive in a later batch.
-    return clean.first_per_key(out, "url", ("fetched_at", "page_id")).select(*RESUMED_COLUMNS)
+        snapshot = lambda records: extract.as_raw_listings(records, run_date)
+        store_changes(batch, batch_id, table, SNAPSHOT_COLUMNS, snapshot, ("snapshot_date",))
+
+    create_table(spark, table)
+    first = earliest_rows(records, "url", ("fetched_at", "page_id"))
+    run_stream(first, handle, f"{out_dir}/_checkpoint", "resume_collection", "update")
+    return read_current(spark, table, SNAPSHOT_COLUMNS).withColumnRenamed("ingest_seq", "page_id").select(*RESUMED_COLUMNS)
 
 
 # Scoring new listings -----------------------------------------------------------
@@ -243,25 +257,24 @@ def stream_score_listings(
     base_dir: str,
     out_dir: str,
     score: Callable[[DataFrame], DataFrame],
+    schema: str,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Clean, value and score records as they arrive with a saved model, and
-    append each URL's first sighting to the catalog once.
+    keep each URL's first sighting in the catalog once.
 
-    URLs seen in earlier batches are skipped whether or not they became
-    catalog rows, so a later sighting never replaces a first one.
+    ``score`` turns model rows into catalog rows of ``schema``. If an earlier
+    sighting arrives late, its catalog row takes the place of the stored one, so
+    the catalog equals a batch score whatever the order of the records.
     """
-    seen, catalog = f"{out_dir}/seen", f"{out_dir}/catalog"
+    catalog = f"{out_dir}/catalog"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = clean.first_per_key(batch, "url")
-        earlier = read_batches(spark, seen, "url string, batch_id long")
-        if earlier is not None:
-            firsts = firsts.join(earlier.filter(F.col(BATCH) != batch_id).select("url"), "url", "left_anti")
-        write_batch(firsts.select("url"), seen, batch_id)
+    def build(firsts: DataFrame) -> DataFrame:
         listings = ingest.listings_from_clean(clean.type_listing_columns(firsts), as_of)
-        rows = pricing.model_rows(recommend.market_rows(listings))
-        write_batch(score(rows), catalog, batch_id)
+        return score(pricing.model_rows(recommend.market_rows(listings)))
 
-    run_stream(stream_table(spark, base_dir, "raw_listings"), handle, f"{out_dir}/_checkpoint", "score_listings")
-    return read_batches(spark, catalog)
+    create_table(spark, catalog)
+    first = earliest_rows(stream_table(spark, base_dir, "raw_listings"), "url", clean.SIGHTING_ORDER)
+    handle = lambda batch, batch_id: store_changes(batch, batch_id, catalog, schema, build)
+    run_stream(first, handle, f"{out_dir}/_checkpoint", "score_listings", "update")
+    return read_current(spark, catalog, schema)
