@@ -2,7 +2,9 @@
 
 Every column is read as text and converted by name, so files whose headers
 are ordered differently, or that lack a column, still line up; values that
-do not convert become null instead of failing the read.
+do not convert become null instead of failing the read. What ``write_csv`` wrote
+comes back unchanged: text may hold quotes, backslashes and line breaks, and
+null and empty text stay apart.
 """
 
 from __future__ import annotations
@@ -14,10 +16,20 @@ from pyspark.sql import types as T
 from motorlens.functions.parsing import parse_count
 from motorlens.schemas import AUCTION_SCHEMA, LISTING_SCHEMA
 
+# What a quoted empty value is read as at first, to tell it from a missing one.
+# Unicode reserves this character for internal use, so no text holds it.
+EMPTY_TEXT = "\ufdd0"
+
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """A headed CSV with every column as text.
+
+    As a value may span lines, a file is read by one task; exports are written
+    in files of bounded size for that reason.
+    """
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, lineSep="\n", escape='"', emptyValue=EMPTY_TEXT)
+    table = reader.csv(path)
+    return table.select(*[F.regexp_replace(f"`{name}`", f"^{EMPTY_TEXT}$", "").alias(name) for name in table.columns])
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

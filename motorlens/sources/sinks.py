@@ -16,17 +16,24 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None
     writer.parquet(path)
 
 
+# Rows per exported file: a reader takes each file as a whole.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV export. Array columns are written as JSON text;
-    white space around text is kept."""
+    """Overwrite a headed CSV export. Array columns are written as JSON text.
+
+    Text is kept as it is: quotes inside a value are doubled, white space stays,
+    empty text is written as ``""`` and null as nothing.
+    """
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+            cols.append(F.to_json(F.col(f"`{field.name}`")).alias(field.name))
         else:
-            cols.append(F.col(field.name))
-    writer = df.select(*cols).write.mode("overwrite").option("header", True)
-    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+            cols.append(F.col(f"`{field.name}`"))
+    writer = df.select(*cols).write.mode("overwrite").options(header=True, escape='"', maxRecordsPerFile=CSV_FILE_ROWS)
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def _finite(col: Column, dtype: T.DataType) -> Column:
