@@ -71,25 +71,26 @@ def value_listings(listings: DataFrame) -> DataFrame:
     return financial_columns(listings).select("url", "price", *FINANCE_COLUMNS)
 
 
-def loan_eligibility(listings: DataFrame, as_of: dt.date = DEFAULT_AS_OF, loans: LoanPolicy = LOANS) -> DataFrame:
+def loan_columns(as_of: dt.date = DEFAULT_AS_OF, loans: LoanPolicy = LOANS) -> dict[str, Column]:
     """Certificate expiry, whole months left, loan ceiling and whether a full
     loan tenure fits in the remaining certificate life."""
     expiry = F.add_months(F.col("reg_date"), 12 * COE_LIFE_YEARS)
     months = F.round(F.datediff(expiry, F.lit(as_of)) / F.lit(DAYS_PER_MONTH), 0)
     low = F.col("omv") <= F.lit(loans.omv_threshold)
-    return listings.select(
-        "url",
-        F.date_format(expiry, "yyyy-MM-dd").alias("coe_expiry"),
-        months.alias("coe_months_left"),
-        F.least(months, F.lit(float(loans.tenure_months))).alias("max_loan_months"),
-        F.when(low, F.lit(round(100 * (1 - loans.low_omv_loan_pct), 6)))
-        .otherwise(F.lit(round(100 * (1 - loans.high_omv_loan_pct), 6)))
-        .alias("min_downpayment_pct"),
-        F.when(low, F.lit(round(100 * loans.low_omv_loan_pct, 6)))
-        .otherwise(F.lit(round(100 * loans.high_omv_loan_pct, 6)))
-        .alias("max_loan_pct"),
-        F.coalesce(months <= F.lit(loans.tenure_months), F.lit(False)).alias("can_loan_full_coe"),
-    )
+    by_omv = lambda low_pct, high_pct: F.when(low, F.lit(round(100 * low_pct, 6))).otherwise(F.lit(round(100 * high_pct, 6)))
+    return {
+        "coe_expiry": F.date_format(expiry, "yyyy-MM-dd"),
+        "coe_months_left": months,
+        "max_loan_months": F.least(months, F.lit(float(loans.tenure_months))),
+        "min_downpayment_pct": by_omv(1 - loans.low_omv_loan_pct, 1 - loans.high_omv_loan_pct),
+        "max_loan_pct": by_omv(loans.low_omv_loan_pct, loans.high_omv_loan_pct),
+        "can_loan_full_coe": F.coalesce(months <= F.lit(loans.tenure_months), F.lit(False)),
+    }
+
+
+def loan_eligibility(listings: DataFrame, as_of: dt.date = DEFAULT_AS_OF, loans: LoanPolicy = LOANS) -> DataFrame:
+    """Loan terms that each listing's certificate and value allow."""
+    return listings.select("url", *[value.alias(name) for name, value in loan_columns(as_of, loans).items()])
 
 
 def trade_in_columns(requests: DataFrame, rebates: RebatePolicy = REBATES) -> DataFrame:

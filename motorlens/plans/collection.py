@@ -14,11 +14,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators import clean, ingest
+from motorlens.functions.parsing import is_sentinel
+from motorlens.operators import clean, finance, ingest
 from motorlens.policy import DEFAULT_AS_OF
-from motorlens.schemas import AUCTION_SCHEMA, CLEAN_COLUMNS, LISTING_TABLE_COLUMNS, TYPED_LISTING_SCHEMA
+from motorlens.schemas import AUCTION_SCHEMA, CLEAN_COLUMNS, LISTING_SCHEMA, LISTING_TABLE_COLUMNS, REPAIRABLE_FIELDS, TYPED_LISTING_SCHEMA
 from motorlens.session import job_dir
-from motorlens.sources.sinks import write_csv, write_parquet
+from motorlens.sources.csv import scan_listings_csv
+from motorlens.sources.sinks import write_csv, write_json, write_parquet
 from motorlens.sources.tables import read_table
 
 log = logging.getLogger("motorlens")
@@ -33,8 +35,8 @@ def run_clean_listings(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Clean all collected records into one row per URL, export them as CSV
     and report duplicates removed, sentinels nulled and dates unparsed.
 
-    The counters are observed while the export runs, so they cost no extra
-    pass over the data.
+    The counters are observed while the rows are first written, so they cost no
+    extra pass over the data.
     """
     out_dir = out_dir or job_dir(spark, "clean_listings")
     raw = raw_listings(spark, base_dir)
@@ -48,7 +50,8 @@ def run_clean_listings(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.coalesce(F.sum(flags["sentinels"]), F.lit(0)).alias("sentinels_nulled"),
         F.coalesce(F.sum(flags["unparsed"]), F.lit(0)).alias("dates_unparsed"),
     )
-    cleaned = clean.type_listing_columns(first).select(*CLEAN_COLUMNS)
+    write_parquet(clean.type_listing_columns(first).select(*CLEAN_COLUMNS), f"{out_dir}/listings")
+    cleaned = spark.read.schema(LISTING_SCHEMA).parquet(f"{out_dir}/listings")
     write_csv(cleaned, f"{out_dir}/listings_csv")
     stats = {**seen.get, **counted.get}
     report = {
@@ -61,6 +64,36 @@ def run_clean_listings(spark: SparkSession, base_dir: str, out_dir: str | None =
     return cleaned
 
 
+def run_listing_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned listings as loaded back from their CSV export."""
+    out_dir = out_dir or job_dir(spark, "listing_csv")
+    run_clean_listings(spark, base_dir, out_dir)
+    return scan_listings_csv(spark, f"{out_dir}/listings_csv")
+
+
+def run_prepare_listings(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Repair, clean and type all listings and add what a lender asks for.
+
+    The repaired raw rows are stored apart from the collection, the prepared
+    listings as CSV, and a report tells how many rows were repaired and how many
+    `N.A.` cells each column has left.
+    """
+    out_dir = out_dir or job_dir(spark, "prepare_listings")
+    repaired = run_backfill_missing(spark, base_dir, out_dir)
+    left = [F.count_if(is_sentinel(F.col(name))).alias(f"{name}_left") for name in REPAIRABLE_FIELDS]
+    report = repaired.agg(F.count_if(F.col("repaired_count") > 0).alias("rows_repaired"), *left)
+    write_json(report, f"{out_dir}/report")
+    typed = clean.type_listing_columns(repaired).select(*CLEAN_COLUMNS, "repaired_count")
+    prepared = typed.withColumns(finance.loan_columns(as_of))
+    prepared = prepared.select(*CLEAN_COLUMNS, *finance.loan_columns(as_of), F.col("repaired_count").cast("int"))
+    write_parquet(prepared, f"{out_dir}/prepared")
+    stored = spark.read.schema(prepared.schema).parquet(f"{out_dir}/prepared")
+    write_csv(stored, f"{out_dir}/prepared_csv")
+    return stored
+
+
 def run_ingest_listings(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -9,10 +9,12 @@ holds.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from motorlens.plans import market as market_plan
 from motorlens.plans.quality import auctions as typed_auctions
 from motorlens.session import cut_lineage, job_dir
 from motorlens.sources.sinks import write_json, write_parquet
+from motorlens.sources.tables import read_table
 
 log = logging.getLogger("motorlens")
 
@@ -366,6 +369,58 @@ def run_score_and_publish_catalog(spark: SparkSession, base_dir: str, out_dir: s
     return catalog.select(*CATALOG_COLUMNS)
 
 
+def run_lookup_listings(spark: SparkSession, base_dir: str, catalog_dir: str | None = None) -> DataFrame:
+    """The catalog rows of all listings whose pages were saved, price estimate
+    and deal flag included; URLs that the catalog lacks give no row.
+
+    ``catalog_dir`` is the folder of a published catalog; without it, one is
+    published first.
+    """
+    if catalog_dir:
+        catalog = spark.read.schema(CATALOG_SCHEMA).parquet(f"{catalog_dir}/catalog")
+    else:
+        catalog = run_score_and_publish_catalog(spark, base_dir)
+    wanted = read_table(spark, base_dir, "listing_pages").select("url")
+    return recommend.lookup_listings(catalog, wanted)
+
+
+# Listings seen up to this date train the models that price later ones.
+BACKTEST_CUTOFF = dt.date(2025, 10, 31)
+BACKTEST_SCHEMA = "model string, snapshot_date date, listings long, rmse double, mae double, mean_residual_pct double"
+
+
+def run_backtest_price_models(spark: SparkSession, base_dir: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """How well models trained on earlier snapshots price later listings, per
+    snapshot: a rising error says when to train again.
+
+    Medians, encodings and scaling are fitted before the cut-off as well, so
+    nothing of the later listings reaches the models.
+    """
+    rows = pricing.model_rows(market_plan.market(spark, base_dir, materialize=False))
+    is_early = F.col("snapshot_date") <= F.lit(cutoff)
+    rows = cut_lineage(rows.withColumn("split", F.when(is_early, "train").otherwise("later")))
+    if len(rows.select("split").distinct().collect()) < 2:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    auctions = typed_auctions(spark, base_dir)
+    features = pricing.fit_features(rows.filter("split = 'train'"), auctions)
+    prepared = cut_lineage(features.prepare(rows, auctions).select("url", "split", "snapshot_date", "price", "features"))
+    training = fit(Training(rows, auctions, features, prepared.persist()))
+    later = prepared.filter("split = 'later'")
+    scored = [model.transform(later).withColumn("model", F.lit(name)) for name, model in training.fitted.items()]
+    flagged = pricing.flag_deals(reduce(DataFrame.unionByName, scored))
+    error = F.col("predicted_price") - F.col("price")
+    result = flagged.groupBy("model", "snapshot_date").agg(
+        F.count("*").alias("listings"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg("price_residual_pct").alias("mean_residual_pct"),
+    )
+    result = cut_lineage(result)
+    training.release()
+    return result
+
+
+
 def run_persist_and_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the fitted transformation and chosen model, reload them from
     storage and score the model rows with the reloaded objects."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from motorlens.policy import DEFAULT_AS_OF
 from motorlens.schemas import AUCTION_SCHEMA
 from motorlens.session import job_dir
 from motorlens.sources.api_pages import download_stop, flatten_api_pages
+from motorlens.sources.csv import scan_auctions_csv
 from motorlens.sources.sinks import write_csv, write_json, write_parquet
 from motorlens.sources.tables import read_table
 
@@ -85,7 +86,11 @@ def _report_lines(profiled: DataFrame, table: str) -> DataFrame:
         F.coalesce(F.to_json("top_values"), F.lit("-")),
     )
     header = F.format_string("Profile of %s: %d rows", F.lit(table), F.col("row_count"))
-    return profiled.select(F.explode(F.array(header, line)).alias("value")).distinct()
+    first = F.row_number().over(Window.orderBy("column_name")) == 1
+    lines = profiled.select("column_name", first.alias("first"), header.alias("header"), line.alias("line"))
+    return lines.orderBy("column_name").select(
+        F.explode(F.when(F.col("first"), F.array("header", "line")).otherwise(F.array("line"))).alias("value")
+    )
 
 
 def run_ingest_and_profile(
@@ -207,14 +212,27 @@ def run_download_auctions(spark: SparkSession, base_dir: str, out_dir: str | Non
     for stop in download_stop(pages).limit(1).collect():
         log.warning("auction download stopped at offset %s: %s", stop["request_offset"], stop["error"])
     write_csv(rows, f"{out_dir}/auctions_csv")
-    stored = spark.read.schema(
-        "_id int, month string, bidding_no int, vehicle_class string, quota int, bids_success int, "
-        "bids_received int, premium int"
-    ).option("header", True).csv(f"{out_dir}/auctions_csv")
+    stored = scan_auctions_csv(spark, f"{out_dir}/auctions_csv")
     write_json(quality.auction_coverage(stored), f"{out_dir}/coverage")
     return stored
 
 
+def run_refresh_auctions(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring the typed auction table up to date with saved API responses, by
+    way of the exported CSV, and describe the download in a metadata file."""
+    out_dir = out_dir or job_dir(spark, "refresh_auctions")
+    downloaded = run_download_auctions(spark, base_dir, out_dir)
+    metadata = downloaded.agg(
+        F.count("*").alias("record_count"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
+    )
+    columns = F.array(*[F.lit(name) for name in downloaded.columns])
+    write_json(metadata.withColumn("columns", columns), f"{out_dir}/metadata")
+    write_parquet(ingest.auctions(downloaded, as_of), f"{out_dir}/auctions")
+    return spark.read.schema(AUCTION_SCHEMA).parquet(f"{out_dir}/auctions")
+
+
 def run_process_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The renewal view of the latest snapshot, exported as CSV ordered by
     renewal value; the raw snapshot is left as it is."""

@@ -34,37 +34,42 @@ API_BODY_SCHEMA = T.StructType(
 
 
 def walked_pages(pages: DataFrame) -> DataFrame:
-    """The pages a sequential download would have kept, with their parse.
+    """Which pages a sequential download would have reached and kept.
 
     Pages are walked by (request_offset, fetch_id). The walk stops before the
     first failed or empty page and after the page at which the records
-    gathered reach the first page's ``total``. The page table holds one row
-    per API call of a bounded series, so it is ordered in one window.
+    gathered reach the first page's ``total``. Only these few numbers of each
+    API call are put in order, never the bodies.
     """
-    parsed = pages.select("fetch_id", "request_offset", F.from_json("body", API_BODY_SCHEMA).alias("b"))
+    body = F.from_json("body", API_BODY_SCHEMA)
+    calls = pages.select("fetch_id", "request_offset", body.alias("b")).select(
+        "fetch_id",
+        "request_offset",
+        F.coalesce("b.success", F.lit(False)).alias("success"),
+        F.col("b.error").alias("error"),
+        F.col("b.result.total").alias("total"),
+        F.greatest(F.coalesce(F.size("b.result.records"), F.lit(0)), F.lit(0)).alias("records"),
+    )
     order = Window.orderBy("request_offset", "fetch_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    n = F.coalesce(F.size("b.result.records"), F.lit(0))
-    ok = F.coalesce(F.col("b.success"), F.lit(False)) & (F.greatest(n, F.lit(0)) > 0)
-    marked = parsed.select(
+    ok = F.col("success") & (F.col("records") > 0)
+    marked = calls.select(
         "*",
-        F.first("b.result.total").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-            "_total"
-        ),
-        F.min(F.when(ok, F.lit(1)).otherwise(F.lit(0))).over(upto).alias("_all_ok"),
-        F.coalesce(F.min(F.when(ok, F.lit(1)).otherwise(F.lit(0))).over(before), F.lit(1)).alias("_ok_before"),
-        F.coalesce(F.sum(F.greatest(n, F.lit(0))).over(before), F.lit(0)).alias("_gathered_before"),
+        F.first("total").over(upto).alias("first_total"),
+        F.every(ok).over(upto).alias("ok_so_far"),
+        F.coalesce(F.every(ok).over(before), F.lit(True)).alias("ok_before"),
+        F.coalesce(F.sum("records").over(before), F.lit(0)).alias("gathered"),
     )
-    asked_for = F.col("_total").isNull() | (F.col("_gathered_before") < F.col("_total"))
-    reached = (F.col("_ok_before") == 1) & asked_for
-    return marked.withColumns({"reached": reached, "kept": (F.col("_all_ok") == 1) & asked_for})
+    asked_for = F.col("first_total").isNull() | (F.col("gathered") < F.col("first_total"))
+    reached, kept = F.col("ok_before") & asked_for, F.col("ok_so_far") & asked_for
+    return marked.select("fetch_id", "request_offset", "success", "error", reached.alias("reached"), kept.alias("kept"))
 
 
 def flatten_api_pages(pages: DataFrame) -> DataFrame:
     """Auction result rows from the pages a download would have walked."""
-    kept = walked_pages(pages).filter("kept")
-    records = kept.select(F.explode("b.result.records").alias("r")).select("r.*")
+    kept = pages.join(walked_pages(pages).filter("kept"), "fetch_id", "left_semi")
+    records = kept.select(F.inline(F.from_json("body", API_BODY_SCHEMA)["result"]["records"]))
     return records.select(
         parse_count(F.col("_id")).alias("_id"),
         F.col("month"),
@@ -81,6 +86,4 @@ def download_stop(pages: DataFrame) -> DataFrame:
     """The page that ended the walk by failing: its offset and error. Pages
     after the last one asked for are never reached."""
     walked = walked_pages(pages)
-    return walked.filter(F.col("reached") & ~F.col("kept") & ~F.coalesce(F.col("b.success"), F.lit(False))).select(
-        "fetch_id", "request_offset", F.col("b.error").alias("error")
-    )
+    return walked.filter("reached AND NOT kept AND NOT success").select("fetch_id", "request_offset", "error")
