@@ -130,3 +130,23 @@ def test_streamed_scores_equal_batch_scores(spark, data_root):
     ]
     assert max(matches) == rows.count()
     assert sorted(again.collect()) == sorted(streamed.collect())
+
+
+def test_backtest_prices_every_later_listing(spark, data_root):
+    from motorlens.operators import recommend
+    from motorlens.plans import market as market_plan
+
+    base = f"{data_root}/sf0.001"
+    rows = pricing.model_rows(recommend.market_rows(market_plan.listings(spark, base))).select("snapshot_date", "price").toPandas()
+    early = rows.snapshot_date <= pricing_plan.BACKTEST_CUTOFF
+    later = rows[~early].groupby("snapshot_date").size().to_dict()
+    result = pricing_plan.run_backtest_price_models(spark, base).toPandas()
+    for _, one in result.groupby("model"):
+        assert dict(zip(one.snapshot_date, one.listings)) == later
+        assert (one.rmse >= one.mae).all()
+        squares = (one.rmse**2 * one.listings).sum() / one.listings.sum()
+        # Better than the mean price of the training rows.
+        assert squares < ((rows[~early].price - rows[early].price.mean()) ** 2).mean()
+    assert set(result.model) == {"linear", "forest", "boosted"}
+    nothing_later = pricing_plan.run_backtest_price_models(spark, base, cutoff=rows.snapshot_date.max())
+    assert nothing_later.count() == 0 and nothing_later.columns == list(result.columns)
