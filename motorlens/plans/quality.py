@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motorlens.operators import clean, enrich, finance, ingest, quality
+from motorlens.operators import clean, enrich, finance, ingest, mergeable_profile, quality
 from motorlens.operators.clean import backfill_missing
 from motorlens.plans.collection import raw_listings, read_listings_table, run_latest_snapshot
 from motorlens.policy import DEFAULT_AS_OF
@@ -71,6 +71,27 @@ def run_profile_auctions(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.schema(quality.PROFILE_SCHEMA).json(f"{out_dir}/profile_json")
 
 
+def run_profile_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The column profile of the listings table after every snapshot.
+
+    Each snapshot's own part is stored under ``out_dir``. A later run with the
+    same folder reads only listings of snapshots that have no part there yet.
+    """
+    out_dir = out_dir or job_dir(spark, "profile_snapshots")
+    table = listings(spark, base_dir)
+    parts = {"columns": mergeable_profile.column_parts, "values": mergeable_profile.value_parts}
+    for name, build in parts.items():
+        # The empty append creates the folder; it adds no rows.
+        new = build(table)
+        new.limit(0).write.mode("append").parquet(f"{out_dir}/{name}")
+        last = spark.read.schema(new.schema).parquet(f"{out_dir}/{name}").agg(F.max("part")).first()[0]
+        if last is not None:
+            new = build(table.where(F.col("snapshot_date") > F.lit(last)))
+        new.write.mode("append").parquet(f"{out_dir}/{name}")
+    stored = [spark.read.parquet(f"{out_dir}/{name}") for name in parts]
+    return mergeable_profile.merged_profiles(*stored)
+
+
 def _report_lines(profiled: DataFrame, table: str) -> DataFrame:
     """A readable text report: one line per column."""
     line = F.format_string(
