@@ -31,16 +31,22 @@ MIN_PLACES = 3
 MIN_LOG_ODDS = 3.0
 # Shorter terms have too many ordinary words within one edit.
 MIN_MISSPELLED_CHARS = 5
+# Clean documents that must use a near miss to make it a word of its own.
+MIN_ORDINARY = 2
 WINDOW_CHARS = 60
 REMEMBERED_PARTS = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
-QUOTE_MARKS = "\"“”„«»‘’'"
+# An apostrophe between two letters belongs to a word.
+QUOTE_MARK = re.compile(r"[\"“”„«»]|(?<![^\W\d_])['‘’]|['‘’](?![^\W\d_])")
 REPORTING = re.compile(r"\b(?:said|says|quot\w+|called|wrote|citation|citó|dijo|sagte|zitat|dit|cité)\b")
 
 # Weights before any evidence: per unit of log-odds for exact and misspelled
 # hits that are meant, then for those that are quoted, then the constant.
-PRIOR_WEIGHTS = np.array([1.0, 0.5, 0.3, 0.15, -3.0])
+PRIOR_WEIGHTS = np.array([1.0, 0.9, 0.3, 0.27, -3.0])
+# Until there is evidence, a misspelled hit counts for this share of an exact one,
+# whatever exact ones turn out to weigh.
+MISSPELLED_SHARE = 0.9
 
 
 class TermMatcher:
@@ -145,9 +151,9 @@ class HitFinder:
 def is_quoted(text: str, start: int, end: int) -> bool:
     """Whether the words around a hit report it: quotation marks on both sides,
     or a reporting verb, within the window."""
-    before, after = text[max(0, start - WINDOW_CHARS) : start], text[end : end + WINDOW_CHARS]
-    marked = any(mark in before for mark in QUOTE_MARKS) and any(mark in after for mark in QUOTE_MARKS)
-    return marked or REPORTING.search(before) is not None
+    first = max(0, start - WINDOW_CHARS)
+    marked = QUOTE_MARK.search(text, first, start) and QUOTE_MARK.search(text, end, end + WINDOW_CHARS)
+    return marked is not None or REPORTING.search(text, first, start) is not None
 
 
 def learn_terms(training: DataFrame) -> dict[str, float]:
@@ -192,13 +198,18 @@ def learn_terms(training: DataFrame) -> dict[str, float]:
 
 def fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression drawn towards the prior weights."""
-    weights = PRIOR_WEIGHTS.copy()
+    # What is fitted for misspelled hits is their difference from exact ones.
+    shared = np.eye(5)
+    shared[1, 0] = shared[3, 2] = MISSPELLED_SHARE
+    features, prior = features @ shared, np.linalg.solve(shared, PRIOR_WEIGHTS)
+    weights = prior.copy()
     for _ in range(50):
         fitted = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (toxic - fitted) - (weights - PRIOR_WEIGHTS)
+        slope = features.T @ (toxic - fitted) - (weights - prior)
         curvature = (features * (fitted * (1 - fitted))[:, None]).T @ features + np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
         weights += step / max(1.0, np.abs(step).max())
+    weights = shared @ weights
     # More or clearer hits never make a text less toxic.
     return np.append(np.maximum(weights[:4], 0), weights[4])
 
@@ -225,13 +236,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[HitFinder, np.nd
     found = training.mapInArrow(
         find, "toxic int, hits array<struct<word:string,term:string,distance:int,quoted:boolean>>"
     ).collect()
-    # A near miss that clean documents use is a word of its own.
-    ordinary = {hit.word for row in found if not row.toxic for hit in row.hits if hit.distance}
-    finder = HitFinder(weights, frozenset(ordinary))
+    finder = HitFinder(weights, ordinary_words(found))
     features = np.array([finder.features(Counter(map(tuple, row.hits))) for row in found]).reshape(-1, 5)
     return finder, fit_weights(features, np.array([row.toxic for row in found], float))
 
 
+def ordinary_words(found: list) -> frozenset[str]:
+    """Near misses that are words of their own: clean documents use them, and
+    in a clearly larger share than toxic ones do. A single document, which may
+    quote or be labelled wrongly, decides nothing."""
+    documents, uses = Counter(row.toxic for row in found), {0: Counter(), 1: Counter()}
+    for row in found:
+        uses[row.toxic].update({hit.word for hit in row.hits if hit.distance})
+    share = lambda word, toxic: uses[toxic][word] / max(1, documents[toxic])
+    return frozenset(word for word, times in uses[0].items() if times >= MIN_ORDINARY and share(word, 0) > share(word, 1) / 2)
+
+
 HITS = pa.list_(
     pa.struct([("word", pa.string()), ("term", pa.string()), ("distance", pa.int32()), ("quoted", pa.bool_())])
 )

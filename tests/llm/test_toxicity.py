@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +41,23 @@ def test_quotation_is_told_from_abuse():
     assert toxicity.PRIOR_WEIGHTS @ meant > 0 > toxicity.PRIOR_WEIGHTS @ quoted
 
 
+def test_apostrophes_in_words_are_no_quotation():
+    finder = toxicity.HitFinder({"blockhead": 4.0})
+    for text, quoted in [
+        ("You're a blockhead and you don't know it", False),
+        ("you are a blockhead and you know it", False),
+        ("it was 'blockhead' that they wrote there", True),
+        ("they’re so ‘blockhead’ is all", True),
+    ]:
+        assert [hit[3] for hit in finder.hits(text)] == [quoted]
+
+
+def test_one_clean_use_leaves_a_misspelling_toxic():
+    Hit, Row = namedtuple("Hit", "word distance"), namedtuple("Row", "toxic hits")
+    rows = [Row(0, [Hit("blokhead", 1), Hit("blockhead", 0)])] + [Row(0, [Hit("blockheads", 1)])] * 5 + [Row(1, [])] * 3
+    assert toxicity.ordinary_words(rows) == {"blockheads"}
+
+
 def test_learns_terms_and_scores_every_row(spark):
     places = "tree house river road field garden stone bridge market window".split()
     # Invented insults in invented sentences; documents 0 to 29 are toxic.
@@ -52,7 +71,7 @@ def test_learns_terms_and_scores_every_row(spark):
     new = [(1, "a BLOCKHEAD!"), (2, "a blokhead"), (3, None), (4, ""), (5, "a house"), (5, "a house"), (6, "tree " * 50_000)]
     scored = toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), finder, weights)
     assert sorted((r.doc_id, r.score >= 0.5) for r in scored.collect()) == [
-        (1, True), (2, False), (3, False), (4, False), (5, False), (5, False), (6, False),
+        (1, True), (2, True), (3, False), (4, False), (5, False), (5, False), (6, False),
     ]
     finder, weights = toxicity.learn_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, finder, weights).where("score >= 0.5").count() == 0
