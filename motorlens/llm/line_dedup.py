@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.session import job_dir
+from motorlens.session import job_dir, shuffle_files_freed
 from motorlens.sources.tables import read_table
 
 LINE_MARKS = ".,;:!?\n"
@@ -23,6 +23,8 @@ MIN_CHUNK_CHARS = 40
 # At each chunk's start, all but the last character of the shortest passage length.
 PASSAGE_HEAD = f"(?s)(?<![^{LINE_MARKS}])(?=(.{{{MIN_CHUNK_CHARS - 1}}}).)"
 
+BUCKET_BITS = 20
+
 LAST_ID = (1 << 63) - 1
 
 
@@ -55,6 +57,19 @@ def hash_passages(docs: DataFrame) -> DataFrame:
     return hashed.withColumn("passages", F.flatten(F.transform("ends", starting_at))).drop("hashes", "ends")
 
 
+def likely_among(places: DataFrame, shared: DataFrame) -> DataFrame:
+    """``places`` whose hash may be in ``shared``: all that are, few others.
+
+    Hashes fall into a table of 64 bits per bucket. It has ``2 ** BUCKET_BITS``
+    rows at most, so every task can hold it; the more hashes there are, the more
+    others pass, which costs time but changes no result.
+    """
+    bucket, bit = F.shiftrightunsigned("hash", 64 - BUCKET_BITS), F.expr("shiftleft(1L, cast(hash & 63 AS int))")
+    table = shared.groupBy(bucket.alias("bucket")).agg(F.bit_or(bit).alias("bits"))
+    marked = places.withColumn("bucket", bucket).join(F.broadcast(table), "bucket")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*places.columns)
+
+
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``.
 
@@ -69,22 +84,26 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("owner")
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
 
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        with shuffle_files_freed(spark):
+            table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     # The outer form adds no filter on ``passages``, which would cut texts twice.
     places = hash_passages(docs.select(owner, row_key, "text")).select("owner", "row_key", F.inline_outer("passages"))
-    places.where("hash IS NOT NULL").write.option("compression", "zstd").parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
+    places = stored(places.where("hash IS NOT NULL"), "places")
     shared = places.groupBy("hash").agg(F.min("owner").alias("keeper"), F.max("owner").alias("end")).where("keeper < end")
+    shared = stored(shared.select("hash", "keeper"), "shared")
     found = F.struct("first", "last", "hash", (F.col("owner") != F.col("keeper")).alias("again"))
-    found = places.join(shared, "hash").groupBy("row_key").agg(F.collect_set(found).alias("found"))
+    found = likely_among(places, shared).join(shared, "hash").groupBy("row_key").agg(F.collect_set(found).alias("found"))
+    found = stored(found, "found")
 
     # Only texts with shared hashes are cut again; their chunks stand for them.
     rows = docs.select(F.struct(*others).alias("document"), F.col("text").cast("string").alias("whole"), row_key)
     rows = rows.join(found, "row_key", "left").withColumn("text", F.when(F.col("found").isNotNull(), F.col("whole")))
     chunks = F.when(F.col("found").isNotNull(), F.col("chunks")).alias("chunks")
     untouched = F.when(F.col("found").isNull(), F.col("whole")).alias("whole")
-    rows = split_chunks(rows).select("document", untouched, F.length("whole").alias("chars"), chunks, "found")
-    rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    rows = stored(split_chunks(rows).select("document", untouched, F.length("whole").alias("chars"), chunks, "found"), "rows")
 
     # Passages with one hash are compared byte by byte. Where they differ, none
     # is removed; 64-bit hashes make that a handful even among 10^10 passages.
