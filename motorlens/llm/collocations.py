@@ -107,14 +107,14 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
 def count_short_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
     """``lang``, ``phrase``, ``words``, ``a`` for phrases of one and two words
     that occur at least ``min_count`` times."""
-    words = F.split("chunk", " ")
-    pairs = F.zip_with("parts", F.slice("parts", 2, F.size("parts")), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
+    pairs = F.zip_with("parts", F.slice("parts", 2, F.size("parts")), lambda a, b: F.concat_ws(" ", a, b))
     # A chunk that ends its piece has no word behind its last one.
     pairs = F.slice(pairs, 1, F.least("starts", F.size("parts") - 1))
-    split = chunks.select("lang", "times", "starts", words.alias("parts"))
-    phrases = lambda column, count: split.select("lang", F.explode(column).alias("phrase"), F.lit(count).alias("words"), "times")
-    both = phrases(F.slice("parts", 1, F.col("starts")), 1).unionAll(phrases(pairs, 2))
-    return both.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("a")).where(F.col("a") >= min_count)
+    split = chunks.select("lang", "times", "starts", F.split("chunk", " ").alias("parts"))
+    phrases = split.select("lang", "times", "starts", F.posexplode(F.concat(F.slice("parts", 1, F.col("starts")), pairs)).alias("place", "phrase"))
+    words = F.when(F.col("place") < F.col("starts"), 1).otherwise(2).alias("words")
+    counts = phrases.groupBy("lang", "phrase", words).agg(F.sum("times").alias("a"))
+    return counts.where(F.col("a") >= min_count)
 
 
 def filter_bits(phrases: DataFrame) -> np.ndarray:
@@ -141,8 +141,9 @@ def count_long_phrases(chunks: DataFrame, frequent_pairs: DataFrame, min_count:
         bits, counts, size = memoryview(table.value), Counter(), 0
         for batch in batches:
             for lang, chunk, starts, times in zip(*(column.to_pylist() for column in batch.columns)):
-                words = chunk.encode().split(b" ")
-                run = 1
+                words, run = chunk.split(b" "), 1
+                if len(words) < 3:
+                    continue
                 # Backwards, so that the length of the frequent run ahead is known.
                 for place in range(len(words) - 2, -1, -1):
                     hashed = zlib.crc32(words[place] + b" " + words[place + 1]) >> 32 - FILTER_BITS
@@ -162,6 +163,7 @@ def count_long_phrases(chunks: DataFrame, frequent_pairs: DataFrame, min_count:
         columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32())]
         return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["lang", "phrase", "words", "a"])
 
+    chunks = chunks.select("lang", F.col("chunk").cast("binary"), "starts", "times")
     counted = chunks.mapInArrow(count, "lang string, phrase string, words int, a long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
