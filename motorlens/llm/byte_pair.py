@@ -31,9 +31,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 LEXICON_WORDS = 200_000
 MAX_LEXICON_WORD_BYTES = 64
-# The automaton knows the frequent words, so a task need not remember as many
-# as one without it. This keeps a task's Python process below some 100 MB.
-REMEMBERED_PARTS = 200_000
+# Parts a task remembers, some 100 MB of them.
+REMEMBERED_PARTS = 500_000
 
 
 class Decoder:

@@ -14,6 +14,9 @@ import mmap
 import numpy as np
 
 
+ONE_BYTE = [bytes([value]) for value in range(256)]
+
+
 def compile_lexicon(entries: dict[bytes, list[int]], path: str) -> None:
     """Write the automaton of ``entries`` to ``path``."""
     words = sorted(entries)
@@ -77,12 +80,13 @@ class Lexicon:
     def get(self, word: bytes) -> list[int] | None:
         """Ids of ``word``, or None if the lexicon lacks it."""
         state, place, labels, find = self.root, 0, self.labels, self.data.find
-        for depth in range(len(word)):
-            edge = find(word[depth : depth + 1], labels + self.first[state], labels + self.first[state + 1]) - labels
+        first, before, targets = self.first, self.before, self.targets
+        for char in word:
+            edge = find(ONE_BYTE[char], labels + first[state], labels + first[state + 1]) - labels
             if edge < 0:
                 return None
-            place += self.before[edge]
-            state = self.targets[edge]
+            place += before[edge]
+            state = targets[edge]
         if not self.final[state]:
             return None
         return self.ids[self.offsets[place] : self.offsets[place + 1]].tolist()
