@@ -85,11 +85,11 @@ def cleaning_flags() -> dict[str, Column]:
 def latest_snapshot(raw: DataFrame) -> DataFrame:
     """Every row of the snapshot with the greatest ``snapshot_date``.
 
-    The greatest date is a one-row aggregate broadcast back against the table,
-    so Parquet files of older snapshots are skipped by the dynamic filter.
+    The date is looked up first and then stands in the plan as a value, so a scan
+    reads only that date's partition, or the row groups that may hold it.
     """
-    latest = raw.agg(F.max("snapshot_date").alias("_latest"))
-    return raw.join(F.broadcast(latest), raw["snapshot_date"] == latest["_latest"], "left_semi")
+    latest = raw.agg(F.max("snapshot_date")).first()[0]
+    return raw.filter(F.col("snapshot_date") == F.lit(latest))
 
 
 def reject_reason() -> Column:
