@@ -12,8 +12,8 @@ the shared words, so each occurrence counts once.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,13 @@ SCORE_SCALE = 2_000_000
 # A phrase is part of a longer one that has at least this percentage of its count.
 PART_OF_PERCENT = 80
 
-# Chunks a task counts before it passes the counts on, in bytes of text.
-COUNTED_BYTES = 16_000_000
+# What a task counts before it passes the counts on, in bytes of memory.
+COUNTED_BYTES = 64_000_000
+# What a counted text takes besides its own bytes.
+ENTRY_BYTES = 200
 REMEMBERED_WORDS = 200_000
 
-# Two-word phrases are remembered as bits of this many, a table of 16 MB.
+# Word pairs are remembered as bits of this many, a table of 16 MB.
 FILTER_BITS = 27
 
 
@@ -88,7 +90,7 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
                 for piece in split_pieces(text.as_py() or ""):
                     for chunk, starts in parser.chunks(piece):
                         counts[lang, chunk, starts] += 1
-                        size += len(chunk) + 100
+                        size += len(chunk) + ENTRY_BYTES
                     if size > COUNTED_BYTES:
                         yield as_batch(counts)
                         counts, size = Counter(), 0
@@ -104,68 +106,97 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "starts").agg(F.sum("times").alias("times"))
 
 
-def count_short_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``phrase``, ``words``, ``a`` for phrases of one and two words
-    that occur at least ``min_count`` times."""
-    words = F.split("chunk", " ")
-    pairs = F.zip_with("parts", F.slice("parts", 2, F.size("parts")), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
-    # A chunk that ends its piece has no word behind its last one.
-    pairs = F.slice(pairs, 1, F.least("starts", F.size("parts") - 1))
-    split = chunks.select("lang", "times", "starts", words.alias("parts"))
-    phrases = lambda column, count: split.select("lang", F.explode(column).alias("phrase"), F.lit(count).alias("words"), "times")
-    both = phrases(F.slice("parts", 1, F.col("starts")), 1).unionAll(phrases(pairs, 2))
-    return both.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("a")).where(F.col("a") >= min_count)
+def count_phrases(chunks: DataFrame, phrases_in: Callable[[list[bytes], int], Iterable[bytes]], min_count: int) -> DataFrame:
+    """``lang``, ``phrase``, ``words``, ``a`` for phrases that occur at least
+    ``min_count`` times. ``phrases_in`` lists those of a chunk, given its words
+    and the number of words in which phrases start."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = defaultdict(dict), 0
+        for batch in batches:
+            lang_names, chunk_texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for lang, chunk, starts, times in zip(lang_names, chunk_texts, *(column.to_numpy().tolist() for column in batch.columns[2:])):
+                known = counts[lang]
+                for phrase in phrases_in(chunk.split(b" "), starts):
+                    before = known.get(phrase)
+                    if before is None:
+                        size += len(phrase) + ENTRY_BYTES
+                        before = 0
+                    known[phrase] = before + times
+            if size > COUNTED_BYTES:
+                yield from as_batches(counts)
+                counts, size = defaultdict(dict), 0
+        yield from as_batches(counts)
+
+    def as_batches(counts: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        for lang, known in counts.items():
+            phrases = pa.array(known.keys(), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(known)), phrases, pa.array(known.values(), pa.int64())], ["lang", "phrase", "a"])
+
+    chunks = chunks.select("lang", F.col("chunk").cast("binary"), "starts", "times")
+    counted = chunks.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return counted.where(F.col("a") >= min_count).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "a")
+
+
+def count_words(chunks: DataFrame, min_count: int) -> DataFrame:
+    """``count_phrases`` for single words."""
+    return count_phrases(chunks, lambda words, starts: words[:starts], min_count)
+
+
+def hash_pair(word: bytes, following: bytes) -> int:
+    return zlib.crc32(word + b" " + following)
+
+
+def frequent_pair_hashes(chunks: DataFrame, min_count: int) -> DataFrame:
+    """``hash`` of all word pairs that occur at least ``min_count`` times, and of
+    few others. Most pairs are rare, and numbers cost far less to group than text."""
+
+    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, lengths = [], []
+            for chunk, starts in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy().tolist()):
+                words, before = chunk.split(b" "), len(hashes)
+                # A chunk that ends its piece has no word behind its last one.
+                hashes += map(hash_pair, words[:starts], words[1:])
+                lengths.append(len(hashes) - before)
+            times = np.repeat(batch.column(2).to_numpy(), lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(times, pa.int64())], ["hash", "times"])
+
+    pairs = chunks.select(F.col("chunk").cast("binary"), "starts", "times").mapInArrow(hash_pairs, "hash long, times long")
+    return pairs.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("hash")
 
-def filter_bits(phrases: DataFrame) -> np.ndarray:
-    """A table of ``2 ** FILTER_BITS`` bits, set where ``phrases`` fall.
 
-    Its size is fixed. The more phrases there are, the more others pass with
+def filter_bits(hashes: DataFrame) -> bytes:
+    """A table of ``2 ** FILTER_BITS`` bits, set where ``hashes`` fall.
+
+    Its size is fixed. The more hashes there are, the more others pass with
     them, which costs time but changes no count.
     """
-    place = F.shiftright(F.crc32(F.col("phrase").cast("binary")), 32 - FILTER_BITS)
+    place = F.shiftright("hash", 32 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
-    table = phrases.select(place.alias("place")).groupBy(F.expr("place div 64").alias("number")).agg(F.bit_or(bit).alias("bits"))
+    table = hashes.select(place.alias("place")).groupBy(F.expr("place div 64").alias("number")).agg(F.bit_or(bit).alias("bits"))
     found = table.toArrow()
     bits = np.zeros(2**FILTER_BITS // 64, "<i8")
     bits[found["number"].to_numpy()] = found["bits"].to_numpy()
-    return bits.view(np.uint8)
-
+    return bits.tobytes()
 
-def count_long_phrases(chunks: DataFrame, frequent_pairs: DataFrame, min_count: int) -> DataFrame:
-    """As ``count_short_phrases``, for phrases of three words and more. Only
-    phrases all of whose word pairs are frequent can be so themselves."""
-    table = chunks.sparkSession.sparkContext.broadcast(filter_bits(frequent_pairs))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, counts, size = memoryview(table.value), Counter(), 0
-        for batch in batches:
-            for lang, chunk, starts, times in zip(*(column.to_pylist() for column in batch.columns)):
-                words, run = chunk.split(b" "), 1
-                if len(words) < 3:
-                    continue
-                # Backwards, so that the length of the frequent run ahead is known.
-                for place in range(len(words) - 2, -1, -1):
-                    hashed = zlib.crc32(words[place] + b" " + words[place + 1]) >> 32 - FILTER_BITS
-                    run = run + 1 if bits[hashed >> 3] >> (hashed & 7) & 1 else 1
-                    if run > 2 and place < starts:
-                        for length in range(3, min(run, LONGEST_PHRASE) + 1):
-                            phrase = b" ".join(words[place : place + length])
-                            counts[lang, phrase, length] += times
-                            size += len(phrase) + 100
-                if size > COUNTED_BYTES:
-                    yield as_batch(counts)
-                    counts, size = Counter(), 0
-        yield as_batch(counts)
+def count_longer_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
+    """``count_phrases`` for phrases of two words and more. Only phrases all of
+    whose word pairs are frequent can be so themselves."""
+    table = chunks.sparkSession.sparkContext.broadcast(filter_bits(frequent_pair_hashes(chunks, min_count)))
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        langs, phrases, lengths = zip(*counts) if counts else ((), (), ())
-        columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32())]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["lang", "phrase", "words", "a"])
+    def phrases_in(words: list[bytes], starts: int) -> Iterator[bytes]:
+        bits, run = table.value, 1
+        # Backwards, so that the length of the frequent run ahead is known.
+        for place in range(len(words) - 2, -1, -1):
+            hashed = hash_pair(words[place], words[place + 1]) >> 32 - FILTER_BITS
+            run = run + 1 if bits[hashed >> 3] >> (hashed & 7) & 1 else 1
+            if run > 1 and place < starts:
+                for length in range(2, min(run, LONGEST_PHRASE) + 1):
+                    yield b" ".join(words[place : place + length])
 
-    chunks = chunks.select("lang", F.col("chunk").cast("binary"), "starts", "times")
-    counted = chunks.mapInArrow(count, "lang string, phrase string, words int, a long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+    return count_phrases(chunks, phrases_in, min_count)
 
 
 def _words_of(phrase: Column, first: Column, count: Column) -> Column:
@@ -221,10 +252,9 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, limit: int =
         return spark.read.parquet(f"{folder}/{name}")
 
     chunks = stored(chunk_dictionary(docs), "chunks")
-    short = stored(count_short_phrases(chunks, min_count), "short")
-    long = stored(count_long_phrases(chunks, short.where("words = 2"), min_count), "long")
+    phrases = stored(count_words(chunks, min_count).unionAll(count_longer_phrases(chunks, min_count)), "phrases")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("times")).alias("n"))
-    candidates = drop_parts(stored(score_cuts(short.unionAll(long)), "scored"))
+    candidates = drop_parts(stored(score_cuts(phrases), "scored"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
