@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -109,6 +109,25 @@ def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return homes.join(visits, ["half", "anchor"]).where((F.col("a") != F.col("b")) & (differing <= MAX_BITS)).select("a", "b")
 
 
+def row_key() -> Column:
+    """Tells rows that share a ``doc_id`` apart by their text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``near_duplicates`` with each row's ``row_key`` and the ``root`` of its
+    group, which also tells groups apart that have no ``doc_id`` or the same."""
+    marked = cut_lineage(add_fingerprint(docs.select("doc_id", row_key(), "text"), shingle_words).drop("text"))
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
+    roots = connected_components(similar_fingerprints(distinct))
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
+    )
+    rooted = cut_lineage(rooted)
+    components = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return marked.join(rooted.join(components, "root").drop("first_doc"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest
     ``doc_id`` that links of at most three differing bits lead to.
@@ -118,32 +137,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     name no component; one reached by no id has a null ``component_id``.
     Other columns are ignored.
     """
-    marked = cut_lineage(add_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    roots = connected_components(similar_fingerprints(distinct))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
-    )
-    rooted = cut_lineage(rooted)
-    components = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    by_fingerprint = rooted.join(components, "root").select("fingerprint", "component_id")
-    return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return link_documents(docs, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` without near-duplicates: each group keeps the document
     with its smallest ``doc_id``, once.
 
-    Rows without ``doc_id`` give way to any document of their group; where a
-    group has none, one row per fingerprint stays.
+    Rows without ``doc_id`` give way to any document of their group. Rows that
+    share a ``doc_id`` but are no near-duplicates all stay.
     """
-    groups = cut_lineage(near_duplicates(docs))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = groups.where("doc_id IS NULL AND component_id IS NULL").select("fingerprint").distinct()
-    rows = add_fingerprint(docs.where("doc_id IS NULL").select("text", F.struct("*").alias("document")))
-    others = rows.join(nameless, "fingerprint", "left_semi").dropDuplicates(["fingerprint"])
-    return named.select(*docs.columns).unionAll(others.select("document.*"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first")
+    kept = link_documents(docs).groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_key").alias("kept_key"))
+    rows = docs.select("doc_id", row_key(), F.struct("*").alias("document"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("row_key") == F.col("kept_key")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "row_key"]).select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
