@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from motorlens.operators.clean import backfill_missing
 from motorlens.plans.collection import raw_listings, read_listings_table, run_latest_snapshot
 from motorlens.policy import DEFAULT_AS_OF
 from motorlens.schemas import AUCTION_SCHEMA
-from motorlens.session import job_dir
+from motorlens.session import cut_lineage, job_dir
 from motorlens.sources.api_pages import download_stop, flatten_api_pages
 from motorlens.sources.csv import scan_auctions_csv
 from motorlens.sources.sinks import write_csv, write_json, write_parquet
@@ -193,22 +193,30 @@ def run_auction_premium_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.auction_premium_series(auctions(spark, base_dir))
 
 
-def _counter(df: DataFrame, metric: str, value) -> DataFrame:
-    return df.agg(value.cast("long").alias("value")).select(F.lit(metric).alias("metric"), "value")
+def _counters(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """One row per named aggregate of ``df``, which is read once."""
+    totals = df.agg(*[value.cast("long").alias(metric) for metric, value in values.items()])
+    return totals.unpivot([], list(values), "metric", "value")
+
+
+def _counter(df: DataFrame, metric: str, value: Column) -> DataFrame:
+    return _counters(df, {metric: value})
 
 
 def run_stage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Named counters of what each cleaning and enrichment stage changed."""
     raw = raw_listings(spark, base_dir)
-    first = clean.merge_snapshots(raw)
     flags = clean.cleaning_flags()
-    lst = listings(spark, base_dir)
+    # Three counters read the typed listings, which are cleaned once for all.
+    lst = cut_lineage(listings(spark, base_dir))
     valid = F.coalesce((F.col("price") > 0) & (F.col("car_age_years") >= 0), F.lit(False))
     counters = [
         # Every sighting after the first of its URL is a removed duplicate.
         _counter(raw.groupBy("url").agg(F.count(F.lit(1)).alias("n")), "duplicates_removed", F.sum(F.col("n") - 1)),
-        _counter(first, "sentinels_nulled", F.coalesce(F.sum(flags["sentinels"]), F.lit(0))),
-        _counter(first, "dates_unparsed", F.coalesce(F.sum(flags["unparsed"]), F.lit(0))),
+        _counters(
+            clean.merge_snapshots(raw),
+            {"sentinels_nulled": F.sum(flags["sentinels"]), "dates_unparsed": F.sum(flags["unparsed"])},
+        ),
         _counter(backfill_missing(raw), "rows_repaired", F.count_if(F.col("repaired_count") > 0)),
         _counter(lst, "rows_invalid", F.count_if(~valid)),
         _counter(enrich.impute_group_median(lst), "cells_imputed", F.coalesce(F.sum("imputed_count"), F.lit(0))),
