@@ -241,15 +241,18 @@ def spans_text(spans) -> F.Column:
     )
 
 
+def count_kind(spans, kind: int) -> F.Column:
+    """Number of spans of one kind."""
+    # One argument only: Spark would pass the place in the array as a second.
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: counts of base spans by kind, a digest of the base spans,
     and all spans as text."""
     found = find_personal_data(read_table(spark, base_dir, "documents"))
     base = F.filter("spans", lambda span: span["base"])
-    counts = [
-        F.size(F.filter(base, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(KINDS)
-    ]
+    counts = [count_kind(base, kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text("spans").alias("spans")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -80,3 +81,21 @@ def test_operator_keeps_every_row(spark):
     assert found == {(1, 1), (2, 0), (None, 0), (3, 1)}
     assert pii.find_personal_data(docs).count() == 5
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_report_counts_base_spans_by_kind(spark, tmp_path):
+    # Invented addresses and numbers.
+    texts = {
+        1: "ana@mail.example.org, bo@mail.example.org, 10.0.0.1 and +65 555 010 0199",
+        2: "10.0.0.1, 10.0.0.2, 10.0.0.3, then 4111 1111 1111 1111",
+        3: None,
+    }
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in pii.personal_data_report(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        kinds = [kind for _, kind, _ in spans]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [kinds.count(kind) for kind in range(4)]
+        listed = ",".join(f"{pii.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
