@@ -47,6 +47,12 @@ NUMERIC_FEATURES = (
 # Measures filled from training medians before features are assembled. The
 # registration fee is filled too so every model row can be scored.
 MODEL_IMPUTED = ("mileage", "power", "road_tax", "engine_cap", "curb_weight", "coe", "arf")
+# Listing columns that the features are made from.
+FEATURE_INPUTS = (
+    *CATEGORICAL,
+    "reg_date",
+    *[name for name in NUMERIC_FEATURES if name not in ("mileage_per_year", "power_to_weight", "coe_premium_at_reg")],
+)
 MODEL_NAMES = ("linear", "forest", "boosted")
 LABEL = "price"
 SEED = 42
