@@ -2,14 +2,17 @@
 
 Many owners are served in one plan. Each request's constraints become
 columns; listings are joined to the broadcast requests (a hash join on the
-vehicle type when one is asked for, a nested-loop join otherwise), so the
-listing table is scanned once and never shuffled. Per-request statistics are
-aggregated straight from that join (partial aggregation on the map side), and
-only each request's best 20 candidates ever cross a shuffle.
+vehicle type), so the listing table is scanned once and never shuffled, and
+only each request's best candidates ever cross a shuffle. Per-request
+statistics need no such pairs: they add up blocks of listings.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,60 +167,135 @@ def match_constraints(market: DataFrame, requests: DataFrame, max_rows: int = DE
     return pairs.select("request_id", "url", "price", "monthly_installment", "coe_months_left")
 
 
-def constraint_set_stats(
-    market: DataFrame,
-    constraints: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    funnel: bool = True,
-) -> DataFrame:
+# Market column that each numeric constraint tests, and whether it is a ceiling.
+TESTED = {
+    "c_min": ("coe_months_left", False),
+    "c_budget": ("monthly_installment", True),
+    "c_price": ("price", True),
+}
+
+
+def _count_below(bounds: list[float], value: Column, inclusive: bool = False) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``, or at it."""
+    side = "right" if inclusive else "left"
+
+    @F.pandas_udf("int")
+    def count(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(np.array(bounds, float), values.to_numpy(float), side=side))
+
+    return count(value.cast("double"))
+
+
+@dataclass(frozen=True)
+class Steps:
+    """The values that requests give one constraint, as steps from the easiest
+    listing to the hardest: each request accepts a run of first steps.
+
+    Runs are pieced together from blocks of 1, 2, 4, ... steps, so a request
+    looks up a few blocks, and a listing counts towards a few.
+    """
+
+    constraint: str
+    bounds: list[float]
+
+    @property
+    def levels(self) -> int:
+        return (len(self.bounds) + 1).bit_length()
+
+    def of_listing(self) -> Column:
+        """The step a listing stands on; the last one passes only without a constraint."""
+        column, is_ceiling = TESTED[self.constraint]
+        last = F.lit(len(self.bounds))
+        passed = _count_below(self.bounds, F.col(column), inclusive=not is_ceiling)
+        return F.when(F.col(column).isNull(), last).otherwise(passed if is_ceiling else last - passed)
+
+    def accepted(self) -> Column:
+        """How many first steps a constraint accepts; all of them when it is off."""
+        below = _count_below(self.bounds, F.col(self.constraint))
+        run = below + 1 if TESTED[self.constraint][1] else F.lit(len(self.bounds)) - below
+        return F.when(F.col(self.constraint).isNull(), self.everything()).otherwise(run)
+
+    def everything(self) -> Column:
+        return F.lit(len(self.bounds) + 1)
+
+    def blocks_around(self, step: Column) -> Column:
+        """Blocks holding a step that some run is pieced together from."""
+        places = [F.shiftright(step + (1 << self.levels), level) for level in range(self.levels)]
+        return F.filter(F.array(*places), lambda block: block % 2 == 0)
+
+    def blocks_of_run(self, run: Column) -> Column:
+        """The blocks that together hold exactly the first ``run`` steps."""
+        places = [
+            F.when(F.shiftright(run, level) % 2 == 1, F.shiftright(run + (1 << self.levels), level) - 1)
+            for level in range(self.levels)
+        ]
+        return F.array_compact(F.array(*places))
+
+
+def constraint_set_stats(market: DataFrame, constraints: DataFrame, funnel: bool = True) -> DataFrame:
     """Candidate counts and feature ranges per distinct constraint set.
 
-    Requests sharing constraints share this work. With ``funnel``, pairs are
-    joined on the type and the months-left constraint, and the budget and
-    price constraints are counted cumulatively in the same aggregate; without
-    it, pairs are joined on all constraints, which produces only candidates.
-    Feature minima and maxima cover rows passing all constraints.
+    Requests sharing constraints share this work. Listings are first summed up
+    by type and by blocks of constraint values, and each set adds up the blocks
+    it accepts, so no set is compared with single listings. With ``funnel``, the
+    listings left after the months-left, budget and price constraints are
+    counted cumulatively. Feature minima and maxima cover rows passing all
+    constraints.
     """
     side = _market_side(market)
     sets = constraints.select(*CONSTRAINT_COLUMNS).distinct()
-    if funnel:
-        pairs = _join_market(side, sets, _passes("c_min"), max_rows)
-        budget_ok = _passes("c_budget")
-        all_ok = budget_ok & _passes("c_price")
-        aggs = [
-            F.count(F.lit(1)).alias("n_after_months"),
-            F.count_if(budget_ok).alias("n_after_budget"),
-            F.count_if(all_ok).alias("n_candidates"),
-        ]
-    else:
-        pairs = _join_market(side, sets, _range_condition(), max_rows)
-        all_ok = F.lit(True)
-        aggs = [F.count(F.lit(1)).alias("n_candidates")]
-    for f in FEATURES:
-        aggs.append(F.min(F.when(all_ok, F.col(f))).alias(f"min_{f}"))
-        aggs.append(F.max(F.when(all_ok, F.col(f))).alias(f"max_{f}"))
-    stats = pairs.groupBy(*[F.col(c).alias(f"s_{c}") for c in CONSTRAINT_COLUMNS]).agg(*aggs)
-    # Sets no listing passes still get a row, so funnels stay complete.
-    cond = None
-    for c in CONSTRAINT_COLUMNS:
-        part = F.col(c).eqNullSafe(F.col(f"s_{c}"))
-        cond = part if cond is None else cond & part
-    full = sets.join(stats, cond, "left").drop(*[f"s_{c}" for c in CONSTRAINT_COLUMNS])
-    counts = [
-        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-        for c in ("n_after_months", "n_after_budget", "n_candidates")
-        if funnel or c == "n_candidates"
+    # Distinct values only: owners choose from far fewer than there are requests.
+    given = sets.agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in TESTED]).first()
+    steps = [Steps(name, given[name]) for name in TESTED]
+    ranges = [(f"{end}_{f}", f, getattr(F, end)) for f in FEATURES for end in ("min", "max")]
+
+    places = [f"at_{s.constraint}" for s in steps]
+    cells = (
+        side.select("m_type", *FEATURES, *[s.of_listing().alias(place) for s, place in zip(steps, places)])
+        .groupBy("m_type", *places)
+        .agg(F.count(F.lit(1)).alias("n"), *[end(f).alias(name) for name, f, end in ranges])
+    )
+    # Every listing counts under its own type and for sets without a type.
+    own_type = F.coalesce(F.col("m_type"), F.lit(NO_TYPE))
+    blocks = cells.withColumn("m_key", F.explode(F.array(own_type, F.lit(ANY_TYPE))))
+    for s, place in zip(steps, places):
+        blocks = blocks.withColumn(place, F.explode(s.blocks_around(F.col(place))))
+    blocks = blocks.groupBy("m_key", *places).agg(
+        F.sum("n").alias("n"), *[end(name).alias(name) for name, _, end in ranges]
+    )
+
+    # After each stage of the funnel, the constraints still to come are off.
+    counts = ("n_after_months", "n_after_budget", "n_candidates") if funnel else ("n_candidates",)
+    runs = [f"run_{s.constraint}" for s in steps]
+    asked = sets.withColumns({run: s.accepted() for s, run in zip(steps, runs)})
+    first = len(steps) - len(counts) + 1
+    stages = [
+        F.struct(
+            F.lit(name).alias("stage"),
+            *[(F.col(run) if i < first + at else s.everything()).alias(run) for i, (s, run) in enumerate(zip(steps, runs))],
+        )
+        for at, name in enumerate(counts)
     ]
-    ranges = [F.col(f"{b}_{f}") for f in FEATURES for b in ("min", "max")]
+    asked = asked.select(*CONSTRAINT_COLUMNS, F.explode(F.array(*stages)).alias("s")).select(*CONSTRAINT_COLUMNS, "s.*")
+    for s, run in zip(steps, runs):
+        asked = asked.withColumn(run, F.explode(s.blocks_of_run(F.col(run))))
+    is_accepted = F.coalesce(F.col("c_type"), F.lit(ANY_TYPE)) == F.col("m_key")
+    for place, run in zip(places, runs):
+        is_accepted = is_accepted & (F.col(run) == F.col(place))
+    # Sets no listing passes keep their row, so funnels stay complete.
+    full = asked.join(blocks, is_accepted, "left").groupBy(*CONSTRAINT_COLUMNS).agg(
+        *[F.coalesce(F.sum(F.when(F.col("stage") == name, F.col("n"))), F.lit(0)).alias(name) for name in counts],
+        *[end(F.when(F.col("stage") == "n_candidates", F.col(name))).alias(name) for name, _, end in ranges],
+    )
     if not funnel:
-        return full.select(*CONSTRAINT_COLUMNS, *counts, *ranges)
+        return full
     # Rows per type key; Spark broadcasts it at run time when it is small.
     per_type = side.groupBy(F.col("m_type").alias("t_type")).agg(F.count(F.lit(1)).alias("t_rows"))
     full = full.join(per_type, full["c_type"] == per_type["t_type"], "left")
     # Sets without a type constraint pass every market row at the type step;
     # callers that need that count fill it from the market size.
     after_type = F.when(F.col("c_type").isNotNull(), F.coalesce(F.col("t_rows"), F.lit(0))).cast("long")
-    return full.select(*CONSTRAINT_COLUMNS, after_type.alias("n_after_type"), *counts, *ranges)
+    return full.select(*CONSTRAINT_COLUMNS, after_type.alias("n_after_type"), *counts, *[name for name, _, _ in ranges])
 
 
 def _with_set_stats(constraints: DataFrame, stats: DataFrame) -> DataFrame:
@@ -234,10 +312,10 @@ def _with_set_stats(constraints: DataFrame, stats: DataFrame) -> DataFrame:
     return constraints.join(s, cond, "left").drop(*[f"s_{c}" for c in CONSTRAINT_COLUMNS])
 
 
-def filter_funnel(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def filter_funnel(market: DataFrame, requests: DataFrame) -> DataFrame:
     """How many market rows survive each constraint in turn, per request."""
     constraints = recommend_constraints(requests)
-    stats = constraint_set_stats(market, constraints, max_rows)
+    stats = constraint_set_stats(market, constraints)
     # The market size is one number, computed once and used as a literal.
     n_start = F.lit(market.count()).cast("long")
     return _with_set_stats(constraints, stats).select(
@@ -266,11 +344,11 @@ def _range_columns() -> list[Column]:
     return out
 
 
-def candidate_ranges(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def candidate_ranges(market: DataFrame, requests: DataFrame) -> DataFrame:
     """Minimum, maximum and range of each similarity feature over each
     request's candidates; requests without candidates have no rows."""
     constraints = recommend_constraints(requests)
-    stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
+    stats = constraint_set_stats(market, constraints, funnel=False)
     joined = _with_set_stats(constraints, stats).filter(F.col("n_candidates") > 0)
     ranged = joined.select("request_id", *_range_columns())
     stacked = F.explode(
@@ -333,7 +411,7 @@ def ranked_candidates(
     matching a third of the market moves only its best rows.
     """
     if stats is None:
-        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
+        stats = constraint_set_stats(market, constraints, funnel=False)
     # One small row per request, scanned by the join and its size check:
     # materialised once so the statistics are not recomputed for each.
     owners = cut_lineage(_owner_side(constraints, stats).drop(*[f"hi_{f}" for f in FEATURES]))
@@ -367,32 +445,31 @@ def recommend_replacements(
     )
 
 
-def recommendation_stats(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def recommendation_stats(market: DataFrame, requests: DataFrame) -> DataFrame:
     """Statistics of the recommend requests' constraint sets, to share
     between the ranking and the summary."""
-    return constraint_set_stats(market, recommend_constraints(requests), max_rows, funnel=False)
+    return constraint_set_stats(market, recommend_constraints(requests), funnel=False)
 
 
 def recommendation_summary(
     market: DataFrame,
     requests: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """Per recommend request, including those with no candidates: the
     trade-in quote and the number of candidates."""
     constraints = trade_in_columns(recommend_constraints(requests))
     if stats is None:
-        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
+        stats = constraint_set_stats(market, constraints, funnel=False)
     return _with_set_stats(constraints, stats).select(
         "request_id", "parf_rebate", "coe_rebate", "scrap_value", F.col("n_candidates").alias("candidates")
     )
 
 
-def explore_stats(market: DataFrame, requests: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def explore_stats(market: DataFrame, requests: DataFrame) -> DataFrame:
     """Statistics of the explore requests' categories, to share between the
     ranking and the report of empty categories."""
-    return constraint_set_stats(market, explore_constraints(requests), max_rows, funnel=False)
+    return constraint_set_stats(market, explore_constraints(requests), funnel=False)
 
 
 def explore_category(
@@ -419,14 +496,13 @@ def explore_category(
 def explore_unmatched(
     market: DataFrame,
     requests: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """Explore requests whose category is empty or not given, with the sorted
     list of vehicle types the market does offer."""
     constraints = explore_constraints(requests)
     if stats is None:
-        stats = constraint_set_stats(market, constraints, max_rows, funnel=False)
+        stats = constraint_set_stats(market, constraints, funnel=False)
     empty = _with_set_stats(constraints, stats).filter(F.col("n_candidates") == 0)
     # A global aggregate: exactly one row holding the distinct vehicle types.
     offered = market.agg(
