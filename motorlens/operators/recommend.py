@@ -38,6 +38,19 @@ MARKET_COLUMNS = (
     *FEATURES,
 )
 
+# Collected fields that these columns are made from.
+MARKET_FIELDS = (
+    "carmodel",
+    "type_of_vehicle",
+    "price",
+    "omv",
+    "reg_date",
+    "engine_cap",
+    "power",
+    "curb_weight",
+    "mileage",
+)
+
 
 def market_rows(listings: DataFrame) -> DataFrame:
     """Listings on offer: a positive price and a known, non-negative age,

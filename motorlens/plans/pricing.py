@@ -455,7 +455,7 @@ def run_recommend_with_deal_flags(spark: SparkSession, base_dir: str) -> DataFra
     """Recommendations with each candidate's model price and deal flag."""
     v = value_with_models(spark, base_dir)
     v.training.release()
-    m = market_plan.market(spark, base_dir, columns=recommend.MARKET_COLUMNS)
+    m = market_plan.narrow_market(spark, base_dir)
     ranked = recommend.recommend_replacements(m, market_plan.requests(spark, base_dir))
     flags = v.flagged.select(F.col("url").alias("_u"), "predicted_price", "anomaly_flag")
     out = ranked.join(flags, ranked["url"] == flags["_u"], "left")
