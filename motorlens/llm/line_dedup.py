@@ -21,7 +21,8 @@ LINE_END = f"(?<=[{LINE_MARKS}])"
 # Shorter runs are set phrases rather than repeated passages.
 MIN_CHUNK_CHARS = 40
 # At each chunk's start, all but the last character of the shortest passage length.
-PASSAGE_HEAD = f"(?s)(?<![^{LINE_MARKS}])(?=(.{{{MIN_CHUNK_CHARS - 1}}}).)"
+# A match takes its whole chunk, so the search goes from chunk to chunk.
+PASSAGE_HEAD = f"(?s)(?<![^{LINE_MARKS}])(?=(.{{{MIN_CHUNK_CHARS - 1}}}).)[^{LINE_MARKS}]*+[{LINE_MARKS}]?"
 
 BUCKET_BITS = 20
 
@@ -43,7 +44,7 @@ def hash_passages(docs: DataFrame) -> DataFrame:
     neither outer chunk of one comes before that of the one sorted before it.
     """
     heads = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PASSAGE_HEAD), F.lit(1))
-    marks = lambda head: F.length(head) - F.length(F.translate(head, LINE_MARKS, ""))
+    marks = lambda head: F.regexp_count(head, F.lit(f"[{LINE_MARKS}]"))
     hashed = split_chunks(docs).withColumn("hashes", F.transform("chunks", lambda chunk: F.xxhash64(chunk))).drop("chunks")
     hashed = hashed.withColumn("ends", F.transform(heads, lambda head, first: first + marks(head)))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from motorlens.llm import line_dedup
 
 
@@ -68,3 +70,12 @@ def test_short_passages_go_whole(spark):
         assert result[0].text == own[0][0] + passage + own[0][1], number
         for i in range(1, 6):
             assert (result[i].text, result[i].removed_chars) == ("".join(own[i]), len(passage)), number
+
+
+def test_passages_are_sought_chunk_by_chunk(spark):
+    text = "a, b. " + sentences(5, 20) + "\n\nno mark at the end of this last and rather long line"
+    docs = line_dedup.split_chunks(spark.createDataFrame([(text,)], "text string"))
+    row = docs.select("chunks", F.regexp_extract_all("text", F.lit(line_dedup.PASSAGE_HEAD), F.lit(0)).alias("found")).first()
+    # Each match is one chunk, up to the last that a passage can start at.
+    assert row.found == row.chunks[: len(row.found)]
+    assert len("".join(row.chunks[len(row.found) :])) < line_dedup.MIN_CHUNK_CHARS
